@@ -1,0 +1,6 @@
+SELECT 'location' AS table_name, 1 AS write_order, CAST(count(*) AS BIGINT) AS rows FROM location
+UNION ALL SELECT 'airport', 2, count(*) FROM airport
+UNION ALL SELECT 'airline', 3, count(*) FROM airline
+UNION ALL SELECT 'aircraft', 4, count(*) FROM aircraft
+UNION ALL SELECT 'flight', 5, count(*) FROM flight
+UNION ALL SELECT 'weather', 6, count(*) FROM weather

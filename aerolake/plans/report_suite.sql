@@ -1,0 +1,7 @@
+SELECT 'knock_on_delays' AS report, CAST(count(*) AS BIGINT) AS rows FROM ({{knock_on_delays}}) r
+UNION ALL SELECT 'avg_departure_delay', count(*) FROM ({{avg_departure_delay}}) r
+UNION ALL SELECT 'fog_cancellations', count(*) FROM ({{fog_cancellations}}) r
+UNION ALL SELECT 'arrival_delays_by_city', count(*) FROM ({{arrival_delays_by_city}}) r
+UNION ALL SELECT 'fog_arrival_delay', count(*) FROM ({{fog_arrival_delay}}) r
+UNION ALL SELECT 'snow_delays', count(*) FROM ({{snow_delays}}) r
+UNION ALL SELECT 'most_delayed_flights', count(*) FROM ({{most_delayed_flights}}) r
