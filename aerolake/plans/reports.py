@@ -312,19 +312,15 @@ REPORTS = {
 }
 
 
-# Display order of each report, used to number its rows when it is stored.
+# Display order of each report as (column, descending), used to number its rows when stored.
 DISPLAY_ORDER = {
-    "knock_on_delays": [F.col("DEST_AIRPORT").asc(), F.col("DELAY_COUNT").desc(), F.col("AIRLINE").asc()],
-    "avg_departure_delay": [F.col("DELAY_AT_ORIGIN").desc(), F.col("ORIGIN_AIRPORT").asc()],
-    "fog_cancellations": [F.col("CANCELLED_COUNT").desc(), F.col("ORIGIN_AIRPORT").asc(), F.col("MONTH").asc()],
-    "arrival_delays_by_city": [F.col("DELAY_COUNT").desc(), F.col("CITY").asc(), F.col("STATE").asc()],
-    "fog_arrival_delay": [
-        F.col("DELAY_IN_MINS").desc(),
-        F.col("AIRPORT_NAME").asc(),
-        F.col("UNIQUE_CARRIER_NAME").asc(),
-    ],
-    "snow_delays": [F.col("DELAY_COUNT_DUE_TO_SNOW").desc(), F.col("DEST_AIRPORT").asc()],
-    "most_delayed_flights": [F.col("RANK").asc()],
+    "knock_on_delays": [("DEST_AIRPORT", False), ("DELAY_COUNT", True), ("AIRLINE", False)],
+    "avg_departure_delay": [("DELAY_AT_ORIGIN", True), ("ORIGIN_AIRPORT", False)],
+    "fog_cancellations": [("CANCELLED_COUNT", True), ("ORIGIN_AIRPORT", False), ("MONTH", False)],
+    "arrival_delays_by_city": [("DELAY_COUNT", True), ("CITY", False), ("STATE", False)],
+    "fog_arrival_delay": [("DELAY_IN_MINS", True), ("AIRPORT_NAME", False), ("UNIQUE_CARRIER_NAME", False)],
+    "snow_delays": [("DELAY_COUNT_DUE_TO_SNOW", True), ("DEST_AIRPORT", False)],
+    "most_delayed_flights": [("RANK", False)],
 }
 
 
@@ -332,5 +328,6 @@ def with_rank(report: DataFrame, name: str) -> DataFrame:
     """The report with a 1-based RANK column giving its display order."""
     if "RANK" in report.columns:
         return report
-    ranked = sequence_id(report, DISPLAY_ORDER[name], "RANK", start=1)
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c, descending in DISPLAY_ORDER[name]]
+    ranked = sequence_id(report, order, "RANK", start=1)
     return ranked.select("RANK", *report.columns)
