@@ -7,15 +7,15 @@ split across many partitions), sorted within partitions, and tagged with its
 partition and the position inside it. The tagged table is checkpointed to the
 shared checkpoint folder, so the per-partition counts and the final numbering
 read the same rows. A running total over the per-partition counts (one row per
-partition, so bounded by the partition count, never by the data) is broadcast
-back as offsets.
+partition, so bounded by the partition count, never by the data) gives each
+partition its offset; the offsets travel to the executors as one literal array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.session import checkpoint_dir
@@ -51,17 +51,14 @@ def sequence_id(
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__seq_n"))
-    offsets = counts.select(
-        _PID,
-        (F.sum("__seq_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("__seq_off"),
-    ).fillna(0, subset=["__seq_off"])
+    counts = dict(tagged.groupBy(_PID).count().collect())
+    offsets, running = [], 0
+    for pid in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(pid, 0)
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), _PID)
-        .withColumn(id_col, (F.col("__seq_off") + local + F.lit(start)).cast("long"))
-        .drop(_PID, _MID, "__seq_off")
-    )
+    offset = F.element_at(F.lit(offsets or [0]).cast("array<bigint>"), F.col(_PID) + 1)
+    return tagged.withColumn(id_col, (offset + local + F.lit(start)).cast("long")).drop(_PID, _MID)
 
 
 def first_seen_id(

@@ -125,6 +125,11 @@ def build_model(
 _BUILDS: dict[tuple, tuple[Feeds, UnscopedModel, Model]] = {}
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write a dimension table to the checkpoint folder once, so every report reads it directly."""
+    return df.checkpoint(eager=True)
+
+
 def model_build(
     spark: SparkSession,
     source_dir: str,
@@ -140,8 +145,17 @@ def model_build(
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), tuple(airline_ids), year)
     if not reuse or key not in _BUILDS:
         feeds = Feeds.read(spark, source_dir)
-        unscoped = build_unscoped(feeds)
+        built = build_unscoped(feeds)
+        unscoped = UnscopedModel(
+            location=_materialize(built.location),
+            airport=_materialize(built.airport),
+            airline=_materialize(built.airline),
+            aircraft_keys=_materialize(built.aircraft_keys),
+            numbered_flights=built.numbered_flights,
+        )
         scoped = scope_model(unscoped, airline_ids, year)
+        for name in ("airline", "aircraft", "airport", "location"):
+            scoped[name] = _materialize(scoped[name])
         weather = build_weather(feeds.weather_lines, scoped["airport"])
         model = Model(
             location=scoped["location"],
