@@ -16,7 +16,6 @@ from aerolake.plans.flights import flight_clocks_keep_midnight
 from aerolake.plans.model import model_build
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.plans.weather import build_weather
-from aerolake.schema import LOAD_ORDER
 from aerolake.sinks import catalog, staged_csv, versioned
 from aerolake.sources.feeds import read_feed
 
@@ -99,10 +98,8 @@ def publish_model(spark: SparkSession, source_dir: str, output_dir: str | None =
     """
     model = model_build(spark, source_dir)[2]
     base = output_dir or versioned.output_base(spark, "model")
-    counts = []
-    for order, table in enumerate(LOAD_ORDER, start=1):
-        _, rows = versioned.publish(model.tables()[table], base, table, fmt)
-        counts.append((table, order, rows))
+    written = versioned.publish_many(model.tables(), base, fmt)
+    counts = [(table, order, rows) for order, (table, rows) in enumerate(written, start=1)]
     return spark.createDataFrame(counts, "table_name string, write_order int, rows bigint")
 
 

@@ -73,11 +73,28 @@ class Model:
         return {name: getattr(self, name) for name in LOAD_ORDER}
 
 
-def build_unscoped(feeds: Feeds) -> UnscopedModel:
+@dataclass(frozen=True)
+class ReferenceDimensions:
+    """The dimensions built from the reference feeds alone, independent of on-time lines."""
+
+    location: DataFrame
+    airport: DataFrame
+    airline: DataFrame
+
+    @classmethod
+    def build(cls, feeds: Feeds, materialize: bool = False) -> ReferenceDimensions:
+        location = build_location(feeds.airport_list)
+        airport = build_airport(feeds.airport_coords, feeds.airport_list, location)
+        airline = build_airline(feeds.carrier_codes)
+        if materialize:
+            location, airport, airline = (d.checkpoint(eager=True) for d in (location, airport, airline))
+        return cls(location, airport, airline)
+
+
+def build_unscoped(feeds: Feeds, reference: ReferenceDimensions | None = None) -> UnscopedModel:
     """Build location, airport, airline, aircraft and flight over every input line."""
-    location = build_location(feeds.airport_list)
-    airport = build_airport(feeds.airport_coords, feeds.airport_list, location)
-    airline = build_airline(feeds.carrier_codes)
+    reference = reference or ReferenceDimensions.build(feeds)
+    location, airport, airline = reference.location, reference.airport, reference.airline
     keys = aircraft_keys(feeds.ontime, feeds.carrier_codes)
     flights = numbered_flights(feeds.ontime, keys)
     return UnscopedModel(location, airport, airline, keys, flights)
@@ -93,10 +110,16 @@ def scope_model(
 
 
 def build_model_from_feeds(
-    feeds: Feeds, airline_ids: Sequence[int] = DEFAULT_AIRLINE_IDS, year: int = DEFAULT_YEAR
+    feeds: Feeds,
+    airline_ids: Sequence[int] = DEFAULT_AIRLINE_IDS,
+    year: int = DEFAULT_YEAR,
+    reference: ReferenceDimensions | None = None,
 ) -> Model:
-    """Run every build step and scope the result; weather links to the scoped airports."""
-    scoped = scope_model(build_unscoped(feeds), airline_ids, year)
+    """Run every build step and scope the result; weather links to the scoped airports.
+
+    ``reference`` reuses dimensions already built from the same reference feeds.
+    """
+    scoped = scope_model(build_unscoped(feeds, reference), airline_ids, year)
     weather = build_weather(feeds.weather_lines, scoped["airport"])
     return Model(
         location=scoped["location"],

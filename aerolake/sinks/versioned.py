@@ -48,6 +48,26 @@ def publish(df: DataFrame, base: str, table: str, fmt: str = "parquet", version:
     return path, rows
 
 
+def publish_many(
+    tables: dict[str, DataFrame], base: str, fmt: str = "parquet", version: str | None = None
+) -> list[tuple[str, int]]:
+    """Write several tables, in the given order, and commit them together in one record file.
+
+    Readers see either all of the new versions or none of them. Returns (table, rows) pairs.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = version or new_version()
+    records = []
+    for table, df in tables.items():
+        path = f"{base.rstrip('/')}/{table}/{version}"
+        df.write.format(fmt).mode("errorifexists").save(path)
+        records.append((table, path, version, fmt, spark.read.format(fmt).load(path).count()))
+    spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{base.rstrip('/')}/{COMMITS}"
+    )
+    return [(r[0], r[4]) for r in records]
+
+
 def current_version(spark: SparkSession, base: str, table: str) -> dict | None:
     """The newest commit record of ``table``, or None if it was never published."""
     log = f"{base.rstrip('/')}/{COMMITS}"
