@@ -4,9 +4,10 @@ A window ``row_number()`` over the whole table runs in one task, and one over a
 leading key puts a hot key in one task. Instead the table is range-partitioned
 on the full ordering (whose last keys are unique, so a hot leading value is
 split across many partitions), sorted within partitions, and tagged with its
-partition and the position inside it. The tagged table is checkpointed to the
-shared checkpoint folder, so the per-partition counts and the final numbering
-read the same rows. A running total over the per-partition counts (one row per
+partition and the position inside it. The tagged rows are written once as a
+Parquet table in the shared checkpoint folder, so the per-partition counts
+(which read only the partition column) and the final numbering see the same
+rows, and the files come out clustered by the ordering. A running total over the per-partition counts (one row per
 partition, so bounded by the partition count, never by the data) gives each
 partition its offset; the offsets travel to the executors as one literal array.
 """
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.session import checkpoint_dir
+from aerolake.session import materialize
 
 _PID = "__seq_pid"
 _MID = "__seq_mid"
@@ -41,7 +42,6 @@ def sequence_id(
     to depend only on the data. The result is a new column ``id_col`` (bigint).
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     ordering = _order_columns(order)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
@@ -49,8 +49,8 @@ def sequence_id(
         .sortWithinPartitions(*ordering)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    tagged = materialize(tagged, f"numbered-{id_col.lower()}")
     counts = dict(tagged.groupBy(_PID).count().collect())
     offsets, running = [], 0
     for pid in range(max(counts, default=-1) + 1):

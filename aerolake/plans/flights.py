@@ -19,8 +19,9 @@ def numbered_flights(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
     """On-time lines of known carriers, with DATE, AIRCRAFT_ID and a gap-free 0-based ID.
 
     Lines whose carrier code has no airline are dropped. Rows are numbered by
-    DATE, AIRCRAFT_ID, the raw DEP_TIME (nulls last), then source order. Clocks
-    stay raw HHMM numbers; :func:`flight_table` converts them.
+    DATE, AIRCRAFT_ID, the raw DEP_TIME (nulls last), then source order. Measures
+    are stored rounded, so filters on them reach the scan; clocks stay raw HHMM
+    numbers, and :func:`flight_table` converts them by either rule.
     """
     known = aircraft.where(F.col("UNIQUE_CARRIER").isNotNull()).select("AIRCRAFT_ID", "CODE", "FL_NUM")
     lines = ontime.join(
@@ -35,7 +36,7 @@ def numbered_flights(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
         "ORIGIN_AIRPORT_ID",
         "DEST_AIRPORT_ID",
         *CLOCKS,
-        *ROUNDED_MEASURES,
+        *[round_half_up_int(F.col(c)).alias(c) for c in ROUNDED_MEASURES],
     )
     order = [
         F.col("DATE").asc(),
@@ -48,12 +49,12 @@ def numbered_flights(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 
 def flight_table(numbered: DataFrame, keep_midnight_hour: bool = False) -> DataFrame:
-    """Typed flight rows: clocks to minutes since midnight, measures rounded to integers."""
+    """Typed flight rows: clocks converted to minutes since midnight."""
     return conform(
         numbered.select(
             "ID",
             *[hhmm_to_minutes(F.col(c), keep_midnight_hour).alias(c) for c in CLOCKS],
-            *[round_half_up_int(F.col(c)).alias(c) for c in ROUNDED_MEASURES],
+            *ROUNDED_MEASURES,
             "DATE",
             "ORIGIN_AIRPORT_ID",
             "DEST_AIRPORT_ID",

@@ -12,6 +12,7 @@ from aerolake.plans.flights import flight_table, numbered_flights
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR, scope_tables
 from aerolake.plans.weather import build_weather
 from aerolake.schema import LOAD_ORDER, conform
+from aerolake.session import materialize
 from aerolake.sources.feeds import read_feed
 from aerolake.sources.ontime import ontime_ingest
 from aerolake.sources.weather import weather_ingest
@@ -59,7 +60,12 @@ class UnscopedModel:
 
 @dataclass(frozen=True)
 class Model:
-    """The six published tables."""
+    """The six published tables, and two joined lookups the reports share.
+
+    ``places`` (airport with its city and state) and ``carriers`` (aircraft with
+    its airline name) are derived from the tables; when a build materializes
+    them, the planner sees their real size and broadcasts them if small.
+    """
 
     location: DataFrame
     airport: DataFrame
@@ -67,6 +73,22 @@ class Model:
     aircraft: DataFrame
     flight: DataFrame
     weather: DataFrame
+    places: DataFrame | None = None
+    carriers: DataFrame | None = None
+
+    def airport_places(self) -> DataFrame:
+        """AIRPORT_ID, AIRPORT_NAME, CITY, STATE of airports with a location (inner join)."""
+        if self.places is not None:
+            return self.places
+        return self.airport.join(self.location, "LOCATION_ID").select("AIRPORT_ID", "AIRPORT_NAME", "CITY", "STATE")
+
+    def carrier_names(self) -> DataFrame:
+        """AIRCRAFT_ID and its airline's UNIQUE_CARRIER_NAME (inner joins)."""
+        if self.carriers is not None:
+            return self.carriers
+        return self.aircraft.select("AIRCRAFT_ID", "AIRLINE_ID").join(
+            self.airline.select("AIRLINE_ID", "UNIQUE_CARRIER_NAME"), "AIRLINE_ID"
+        ).select("AIRCRAFT_ID", "UNIQUE_CARRIER_NAME")
 
     def tables(self) -> dict[str, DataFrame]:
         """Tables by name, parents before children."""
@@ -82,12 +104,14 @@ class ReferenceDimensions:
     airline: DataFrame
 
     @classmethod
-    def build(cls, feeds: Feeds, materialize: bool = False) -> ReferenceDimensions:
+    def build(cls, feeds: Feeds, write_once: bool = False) -> ReferenceDimensions:
         location = build_location(feeds.airport_list)
         airport = build_airport(feeds.airport_coords, feeds.airport_list, location)
         airline = build_airline(feeds.carrier_codes)
-        if materialize:
-            location, airport, airline = (d.checkpoint(eager=True) for d in (location, airport, airline))
+        if write_once:
+            location, airport, airline = (
+                materialize(d, name) for d, name in ((location, "location"), (airport, "airport"), (airline, "airline"))
+            )
         return cls(location, airport, airline)
 
 
@@ -148,9 +172,9 @@ def build_model(
 _BUILDS: dict[tuple, tuple[Feeds, UnscopedModel, Model]] = {}
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def _materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a dimension table to the checkpoint folder once, so every report reads it directly."""
-    return df.checkpoint(eager=True)
+    return materialize(df, name)
 
 
 def model_build(
@@ -170,15 +194,15 @@ def model_build(
         feeds = Feeds.read(spark, source_dir)
         built = build_unscoped(feeds)
         unscoped = UnscopedModel(
-            location=_materialize(built.location),
-            airport=_materialize(built.airport),
-            airline=_materialize(built.airline),
-            aircraft_keys=_materialize(built.aircraft_keys),
+            location=_materialize(built.location, "location"),
+            airport=_materialize(built.airport, "airport"),
+            airline=_materialize(built.airline, "airline"),
+            aircraft_keys=_materialize(built.aircraft_keys, "aircraft"),
             numbered_flights=built.numbered_flights,
         )
         scoped = scope_model(unscoped, airline_ids, year)
         for name in ("airline", "aircraft", "airport", "location"):
-            scoped[name] = _materialize(scoped[name])
+            scoped[name] = _materialize(scoped[name], f"scoped-{name}")
         weather = build_weather(feeds.weather_lines, scoped["airport"])
         model = Model(
             location=scoped["location"],
@@ -188,5 +212,10 @@ def model_build(
             flight=scoped["flight"],
             weather=weather,
         )
+        model = Model(
+            **{name: getattr(model, name) for name in LOAD_ORDER},
+            places=_materialize(model.airport_places(), "places"),
+            carriers=_materialize(model.carrier_names(), "carriers"),
+        )
         _BUILDS[key] = (feeds, unscoped, model)
     return _BUILDS[key]

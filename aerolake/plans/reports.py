@@ -38,9 +38,7 @@ def late_arrival() -> Column:
 
 def _carrier_names(model: Model) -> DataFrame:
     """AIRCRAFT_ID to the airline name, through aircraft and airline (inner joins)."""
-    return model.aircraft.select("AIRCRAFT_ID", "AIRLINE_ID").join(
-        model.airline.select("AIRLINE_ID", "UNIQUE_CARRIER_NAME"), "AIRLINE_ID"
-    ).select("AIRCRAFT_ID", "UNIQUE_CARRIER_NAME")
+    return model.carrier_names()
 
 
 def _airport_names(model: Model, key: str) -> DataFrame:
@@ -131,9 +129,7 @@ def arrival_delays_by_city(model: Model, more_than: int = ARRIVAL_CITY_THRESHOLD
     per_airport = (
         model.flight.where(late_arrival()).groupBy("DEST_AIRPORT_ID").agg(F.count(F.lit(1)).alias("n"))
     )
-    places = model.airport.select(F.col("AIRPORT_ID").alias("DEST_AIRPORT_ID"), "LOCATION_ID").join(
-        model.location, "LOCATION_ID"
-    )
+    places = model.airport_places().select(F.col("AIRPORT_ID").alias("DEST_AIRPORT_ID"), "CITY", "STATE")
     return (
         per_airport.join(places, "DEST_AIRPORT_ID")
         .groupBy("CITY", "STATE")
@@ -194,7 +190,7 @@ def snow_delays(model: Model, snow_above: int = SNOW_THRESHOLD) -> DataFrame:
 
 def _places(model: Model, prefix: str) -> DataFrame:
     """Airport with its location, columns prefixed for one role."""
-    return model.airport.join(model.location, "LOCATION_ID").select(
+    return model.airport_places().select(
         F.col("AIRPORT_ID").alias(f"{prefix}_AIRPORT_ID"),
         F.col("AIRPORT_NAME").alias(f"{prefix}_AIRPORT_NAME"),
         F.col("CITY").alias(f"{prefix}_CITY"),

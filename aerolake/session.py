@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution re-plans joins and splits skewed
 # partitions at run time; the session time zone keeps DATE arithmetic stable.
@@ -41,3 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "no checkpoint directory: set spark.checkpoint.dir to a folder shared by all executors"
     )
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but the result is a columnar table:
+    later scans prune columns, push filters into row groups and give the planner
+    real sizes for choosing broadcast joins. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/aerolake-tables/{name}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -105,7 +105,7 @@ def ontime_incremental_load(
         airport_coords=read_feed(spark, reference_dir, "airport_coords"),
         carrier_codes=read_feed(spark, reference_dir, "carrier_codes"),
     )
-    reference = ReferenceDimensions.build(reference_feeds, materialize=True)
+    reference = ReferenceDimensions.build(reference_feeds, write_once=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _accept_batch(batch, batch_id, output_dir)
