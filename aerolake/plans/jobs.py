@@ -15,7 +15,6 @@ from aerolake.plans.dimensions import collapse_coordinates
 from aerolake.plans.flights import flight_clocks_keep_midnight
 from aerolake.plans.model import model_build
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
-from aerolake.plans.weather import build_weather
 from aerolake.sinks import catalog, staged_csv, versioned
 from aerolake.sources.feeds import read_feed
 
@@ -39,26 +38,32 @@ def run_airport_coords_collapse(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def run_build_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City and state dimension with first-position ids."""
     return model_build(spark, source_dir)[1].location
 
 
 def run_build_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport dimension: collapsed coordinates matched to the airport list."""
     return model_build(spark, source_dir)[1].airport
 
 
 def run_build_airline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier dimension: one row per airline id, first line's values."""
     return model_build(spark, source_dir)[1].airline
 
 
 def run_build_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier code and flight number pairs numbered by first appearance."""
     return model_build(spark, source_dir)[1].aircraft
 
 
 def run_build_flight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unscoped flight fact with gap-free ids in date order."""
     return model_build(spark, source_dir)[1].flight
 
 
 def run_flight_clocks_keep_midnight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flight clocks in minutes, keeping 00:01-00:59."""
     return flight_clocks_keep_midnight(model_build(spark, source_dir)[1].numbered_flights)
 
 
@@ -71,22 +76,27 @@ def run_scope_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_scoped_airline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published airline table."""
     return model_build(spark, source_dir)[2].airline
 
 
 def run_scoped_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published aircraft table."""
     return model_build(spark, source_dir)[2].aircraft
 
 
 def run_scoped_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published airport table."""
     return model_build(spark, source_dir)[2].airport
 
 
 def run_scoped_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published location table."""
     return model_build(spark, source_dir)[2].location
 
 
 def run_build_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published weather table, linked to scoped airports."""
     return model_build(spark, source_dir)[2].weather
 
 
@@ -123,46 +133,57 @@ def _model(spark: SparkSession, source_dir: str):
 
 
 def run_knock_on_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights late at both ends per destination airport and airline."""
     return reports.knock_on_delays(_model(spark, source_dir))
 
 
 def run_avg_departure_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded mean delay of late departures per origin airport."""
     return reports.avg_departure_delay(_model(spark, source_dir))
 
 
 def run_fog_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cancellations per origin airport and the share on foggy days."""
     return reports.fog_cancellations(_model(spark, source_dir))
 
 
 def run_arrival_delays_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late arrivals per destination city above a threshold."""
     return reports.arrival_delays_by_city(_model(spark, source_dir))
 
 
 def run_fog_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean arrival delay on foggy days per destination airport and airline."""
     return reports.fog_arrival_delay(_model(spark, source_dir))
 
 
 def run_snow_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delayed flights into airports on heavy-snow days."""
     return reports.snow_delays(_model(spark, source_dir))
 
 
 def run_most_delayed_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most delayed arrivals with places and carrier."""
     return reports.most_delayed_flights(_model(spark, source_dir))
 
 
 def run_delay_minutes_rollover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departure and arrival delay per flight measured across midnight."""
     return reports.delay_minutes_rollover(_model(spark, source_dir))
 
 
 def run_most_delayed_flights_rollover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most delayed arrivals measured across midnight."""
     return reports.most_delayed_flights_rollover(_model(spark, source_dir))
 
 
 def run_flight_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each flight paired with its origin and destination weather rows."""
     return reports.flight_daily_weather(_model(spark, source_dir))
 
 
 def run_weather_airport_day_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport-days with more than one weather row."""
     return reports.weather_airport_day_duplicates(_model(spark, source_dir))
 
 
@@ -182,18 +203,22 @@ def run_report_suite(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def run_check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values held by more than one row."""
     return integrity.check_primary_key(_model(spark, source_dir))
 
 
 def run_check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References that find no parent."""
     return integrity.check_foreign_key(_model(spark, source_dir))
 
 
 def run_check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls in required columns."""
     return integrity.check_not_null(_model(spark, source_dir))
 
 
 def run_check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside their declared domain."""
     return integrity.check_domain(_model(spark, source_dir))
 
 
@@ -227,15 +252,18 @@ def run_weather_validate(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def run_weather_station_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which airport each weather station links to."""
     _, unscoped, _ = model_build(spark, source_dir)
     return audits.weather_station_link_audit(read_feed(spark, source_dir, "station_weather"), unscoped.airport)
 
 
 def run_carrier_decode_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier codes and airline ids listed inconsistently."""
     return audits.carrier_decode_conflicts(read_feed(spark, source_dir, "carrier_codes"))
 
 
 def run_airport_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport ids whose lines disagree on names."""
     return audits.airport_name_conflicts(
         read_feed(spark, source_dir, "airport_list"), read_feed(spark, source_dir, "airport_coords")
     )
@@ -265,8 +293,3 @@ def run_publish_catalog(
     model = _model(spark, source_dir)
     base = output_dir or versioned.output_base(spark, f"catalog_{database}")
     return catalog.publish_catalog(model.tables(), database, base)
-
-
-def run_build_weather_from_lines(spark: SparkSession, source_dir: str, lines: DataFrame) -> DataFrame:
-    """The weather table over the given ingested lines, linked to the model's scoped airports."""
-    return build_weather(lines, _model(spark, source_dir).airport)
