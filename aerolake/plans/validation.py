@@ -22,22 +22,35 @@ SOURCE_ORDER = ["file_name", "line_no"]
 def repeated_lines(df: DataFrame, content: Sequence[str]) -> DataFrame:
     """``file_name, line_no`` of lines whose ``content`` equals an earlier line's (nulls equal).
 
-    The first copy in source order passes. The first position of every distinct
-    content is found with a partial aggregate and joined back on the content, so
-    a large group of copies is combined map-side and split by the adaptive skew
-    join instead of landing in one task.
+    The first copy in source order passes. A 64-bit hash of the content is
+    counted first (a one-column partial aggregate), so only lines whose hash
+    repeats (the copies, plus rare collisions) go on to the exact comparison:
+    their first position per exact content is found with a partial aggregate and
+    joined back, and a large group of copies is split by the adaptive skew join
+    instead of landing in one task.
     """
-    keyed = df.select(*SOURCE_ORDER, F.struct(*content).alias("content"))
-    firsts = keyed.groupBy("content").agg(F.min(F.struct(*SOURCE_ORDER)).alias("first"))
+    keyed = df.select(*SOURCE_ORDER, F.xxhash64(*content).alias("h"), F.struct(*content).alias("content"))
+    repeated_hashes = keyed.groupBy("h").count().where(F.col("count") > 1).select("h")
+    candidates = keyed.join(repeated_hashes, "h", "left_semi")
+    firsts = candidates.groupBy("h", "content").agg(F.min(F.struct(*SOURCE_ORDER)).alias("first"))
     return (
-        keyed.join(firsts, "content")
+        candidates.join(firsts, ["h", "content"])
         .where(F.struct(*SOURCE_ORDER) != F.col("first"))
         .select(*SOURCE_ORDER)
     )
 
 
-def _reason(df: DataFrame, condition: Column, reason: str) -> DataFrame:
-    return df.where(condition).select(*SOURCE_ORDER, F.lit(reason).alias("reason"))
+def _reasons(df: DataFrame, checks: Sequence[tuple[Column, str]]) -> DataFrame:
+    """One row per line and failed check, from a single pass over ``df``."""
+    failed = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(reason)) for cond, reason in checks])
+    return df.select(*SOURCE_ORDER, F.explode(F.filter(failed, lambda r: r.isNotNull())).alias("reason"))
+
+
+def real_day(year: Column, month: Column, day: Column) -> Column:
+    """The date of (year, month, day), or null when no such day exists (checked arithmetically)."""
+    first = F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    valid = day.between(1, F.dayofmonth(F.last_day(first)))
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def _bad_clock(c: Column) -> Column:
@@ -60,34 +73,25 @@ def validate_ontime(ontime: DataFrame, carrier_codes: DataFrame, airport_list: D
         .join(dest_ids, "DEST_AIRPORT_ID", "left")
     )
     month_in_name = F.regexp_extract("file_name", r"ONTIME_REPORTING_(?:\d{4}_)?(\d{1,2})", 1)
-    day = F.try_to_date(
-        F.format_string("%04d-%02d-%02d", file_year(F.col("file_name")), F.col("MONTH"), F.col("DAY_OF_MONTH")),
-        "yyyy-MM-dd",
-    )
+    day = real_day(file_year(F.col("file_name")), F.col("MONTH"), F.col("DAY_OF_MONTH"))
     monday_one = F.weekday(day) + 1
     clocks = ["CRS_DEP_TIME", "DEP_TIME", "CRS_ARR_TIME", "ARR_TIME"]
-    reasons = [
-        _reason(flagged, F.col("known_code").isNull(), "unknown_carrier"),
-        _reason(
-            flagged,
+    checks = [
+        (F.col("known_code").isNull(), "unknown_carrier"),
+        (
             (F.col("ORIGIN_AIRPORT_ID").isNotNull() & F.col("known_origin").isNull())
             | (F.col("DEST_AIRPORT_ID").isNotNull() & F.col("known_dest").isNull()),
             "unknown_airport",
         ),
-        _reason(
-            flagged,
+        (
             (month_in_name == "") | F.col("MONTH").isNull() | (F.col("MONTH") != month_in_name.cast("int")),
             "month_mismatch",
         ),
-        _reason(flagged, reduce(lambda a, b: a | b, [_bad_clock(F.col(c)) for c in clocks]), "bad_clock"),
-        _reason(
-            flagged,
-            day.isNull() | F.col("DAY_OF_WEEK").isNull() | (F.col("DAY_OF_WEEK") != monday_one),
-            "bad_date",
-        ),
-        repeated_lines(ontime, [c for c, _ in ONTIME_COLUMNS]).withColumn("reason", F.lit("repeated_line")),
+        (reduce(lambda a, b: a | b, [_bad_clock(F.col(c)) for c in clocks]), "bad_clock"),
+        (day.isNull() | F.col("DAY_OF_WEEK").isNull() | (F.col("DAY_OF_WEEK") != monday_one), "bad_date"),
     ]
-    return reduce(DataFrame.unionByName, reasons)
+    repeated = repeated_lines(ontime, [c for c, _ in ONTIME_COLUMNS]).withColumn("reason", F.lit("repeated_line"))
+    return _reasons(flagged, checks).unionByName(repeated)
 
 
 def validate_weather(station_weather: DataFrame, airport_names: DataFrame) -> DataFrame:
@@ -108,21 +112,20 @@ def validate_weather(station_weather: DataFrame, airport_names: DataFrame) -> Da
     linked = lines.join(names, lines["cleaned"] == names["linked_name"], "left")
     others = ["NAME", *WEATHER_MEASURES]
     content = ["STATION", "NAME", "DATE", *WEATHER_MEASURES]
-    reasons = [
-        _reason(lines, F.col("day").isNull(), "bad_date"),
-        _reason(
-            lines,
+    checks = [
+        (F.col("day").isNull(), "bad_date"),
+        (
             F.col("day").isNotNull() & ((file_year_text == "") | (F.year("day") != file_year_text.cast("int"))),
             "year_mismatch",
         ),
-        _reason(lines, F.col("NAME").isNull(), "null_name"),
-        _reason(linked, F.col("NAME").isNotNull() & F.col("linked_name").isNull(), "unlinked_station"),
-        repeated_lines(station_weather, content).withColumn("reason", F.lit("repeated_line")),
-        _station_day_conflicts(lines.where(F.col("day").isNotNull()), others).withColumn(
-            "reason", F.lit("duplicate_station_day")
-        ),
+        (F.col("NAME").isNull(), "null_name"),
+        (F.col("NAME").isNotNull() & F.col("linked_name").isNull(), "unlinked_station"),
     ]
-    return reduce(DataFrame.unionByName, reasons)
+    repeated = repeated_lines(station_weather, content).withColumn("reason", F.lit("repeated_line"))
+    conflicts = _station_day_conflicts(lines.where(F.col("day").isNotNull()), others).withColumn(
+        "reason", F.lit("duplicate_station_day")
+    )
+    return _reasons(linked, checks).unionByName(repeated).unionByName(conflicts)
 
 
 def _station_day_conflicts(lines: DataFrame, others: Sequence[str]) -> DataFrame:
