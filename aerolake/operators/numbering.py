@@ -41,11 +41,12 @@ def sequence_id(
     ``order`` must be a total order (end it with unique columns) for the numbers
     to depend only on the data. The result is a new column ``id_col`` (bigint).
     """
-    spark = df.sparkSession
     ordering = _order_columns(order)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a fixed count, adaptive execution may merge neighbouring ranges of a small
+    # table; merged ranges stay contiguous, so partition order is still row order.
+    ranged = df.repartitionByRange(num_partitions, *ordering) if num_partitions else df.repartitionByRange(*ordering)
     tagged = (
-        df.repartitionByRange(n, *ordering)
+        ranged
         .sortWithinPartitions(*ordering)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())

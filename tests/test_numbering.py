@@ -52,3 +52,21 @@ def test_dedupe_keep_first(spark):
     df = spark.createDataFrame(rows, "k string, pos int, v string")
     got = sorted(tuple(r) for r in dedupe_keep_first(df, ["k"], ["pos"]).collect())
     assert got == [("a", 1, "early"), ("b", 2, "only")]
+
+
+def test_sequence_id_on_empty_and_single_rows(spark):
+    empty = spark.createDataFrame([], "x int")
+    assert sequence_id(empty, ["x"], "id").count() == 0
+    one = spark.createDataFrame([(5,)], "x int")
+    assert [tuple(r) for r in sequence_id(one, ["x"], "id", start=3).collect()] == [(5, 3)]
+
+
+def test_sequence_id_under_many_shuffle_partitions(spark):
+    df = _data(spark, n=500)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        got = sorted(r.id for r in sequence_id(df, ["k", "v", "pos"], "id").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == list(range(500))
