@@ -42,11 +42,10 @@ def sequence_id(
     to depend only on the data. The result is a new column ``id_col`` (bigint).
     """
     ordering = _order_columns(order)
-    # Without a fixed count, adaptive execution may merge neighbouring ranges of a small
-    # table; merged ranges stay contiguous, so partition order is still row order.
-    ranged = df.repartitionByRange(num_partitions, *ordering) if num_partitions else df.repartitionByRange(*ordering)
+    # The range count follows spark.sql.shuffle.partitions, sized for the cluster's data.
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
-        ranged
+        df.repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
