@@ -1,8 +1,9 @@
 """Integrity audits of the model: keys, references, required columns and domains.
 
 Parquet tables do not enforce keys or NOT NULL, so the declared rules are
-checked by jobs that return their violations. Each check is one aggregate per
-table (or a grouped count for keys), so it scans each table once.
+checked by jobs that return their violations. Null and domain counts of a
+table come from one aggregate over it (shared by both checks in the audit),
+keys from one grouped count, and references from one pass per child table.
 """
 
 from __future__ import annotations
@@ -41,53 +42,70 @@ def check_primary_key(model: Model) -> DataFrame:
 def check_foreign_key(model: Model) -> DataFrame:
     """Unmatched non-null references: child_table, child_column, value, rows holding it.
 
-    The child is first reduced to its distinct reference values with counts, so the
-    anti-join runs on key sets, not on the fact rows.
+    Each child table is read once: its reference columns are unfolded into
+    (column, value) pairs and counted with a partial aggregate, so the anti-joins
+    run on distinct values, not on the fact rows.
     """
     tables = model.tables()
     frames = []
-    for child, column, parent, parent_column in FOREIGN_KEYS:
+    children = sorted({child for child, _, _, _ in FOREIGN_KEYS}, key=LOAD_ORDER.index)
+    for child in children:
+        refs = [(column, parent, parent_column) for c, column, parent, parent_column in FOREIGN_KEYS if c == child]
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(column).alias("column_name"), F.col(column).cast("long").alias("value")) for column, _, _ in refs])
+        )
         values = (
             tables[child]
-            .where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("value"))
+            .select(pairs.alias("p"))
+            .select("p.column_name", "p.value")
+            .where(F.col("value").isNotNull())
+            .groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("rows"))
         )
-        parents = tables[parent].select(F.col(parent_column).alias("value")).distinct()
-        frames.append(
-            values.join(parents, "value", "left_anti").select(
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col("value").cast("long").alias("value"),
-                F.col("rows").cast("long").alias("rows"),
+        for column, parent, parent_column in refs:
+            parents = tables[parent].select(F.col(parent_column).cast("long").alias("value")).distinct()
+            frames.append(
+                values.where(F.col("column_name") == column)
+                .join(parents, "value", "left_anti")
+                .select(
+                    F.lit(child).alias("child_table"),
+                    F.lit(column).alias("child_column"),
+                    F.col("value").cast("long").alias("value"),
+                    F.col("rows").cast("long").alias("rows"),
+                )
             )
-        )
-    return _union(frames).withColumnRenamed("table_name", "child_table").withColumnRenamed(
-        "column_name", "child_column"
-    )
+    return _union(frames)
 
 
-def _per_column_counts(df: DataFrame, table: str, conditions: dict[str, Column], count_name: str) -> DataFrame:
-    """One aggregate counting rows meeting each column's condition, unpivoted, zeros dropped."""
-    if not conditions:
-        return None
-    counts = df.agg(*[F.count(F.when(cond, 1)).alias(col) for col, cond in conditions.items()])
-    stacked = counts.select(
+def _profile(df: DataFrame, table: str) -> DataFrame:
+    """One aggregate per table counting nulls in required columns and values outside their domain."""
+    counts = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"null__{c}") for c in REQUIRED_COLUMNS[table]]
+    counts += [
+        F.count(F.when(F.coalesce(_domain_failure(c, rule), F.lit(False)), 1)).alias(f"bad__{c}")
+        for c, rule in DOMAINS[table].items()
+    ]
+    return df.agg(*counts)
+
+
+def _unpivot(profile: DataFrame, table: str, prefix: str, count_name: str) -> DataFrame:
+    cols = [c for c in profile.columns if c.startswith(prefix)]
+    stacked = profile.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias(count_name)) for c in conditions])
+            F.array(*[F.struct(F.lit(c[len(prefix):]).alias("column_name"), F.col(c).cast("long").alias(count_name)) for c in cols])
         ).alias("s")
     ).select(F.lit(table).alias("table_name"), "s.column_name", f"s.{count_name}")
     return stacked.where(F.col(count_name) > 0)
 
 
-def check_not_null(model: Model) -> DataFrame:
-    """Nulls in required columns: table_name, column_name, null_rows (only columns with nulls)."""
+def _profiles(model: Model) -> dict[str, DataFrame]:
     tables = model.tables()
-    frames = [
-        _per_column_counts(tables[t], t, {c: F.col(c).isNull() for c in REQUIRED_COLUMNS[t]}, "null_rows")
-        for t in LOAD_ORDER
-    ]
-    return _union([f for f in frames if f is not None])
+    return {t: _profile(tables[t], t) for t in LOAD_ORDER}
+
+
+def check_not_null(model: Model, profiles: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Nulls in required columns: table_name, column_name, null_rows (only columns with nulls)."""
+    profiles = profiles or _profiles(model)
+    return _union([_unpivot(profiles[t], t, "null__", "null_rows") for t in LOAD_ORDER])
 
 
 def _domain_failure(column: str, rule) -> Column:
@@ -98,16 +116,10 @@ def _domain_failure(column: str, rule) -> Column:
     return (c < low) | (c > high)
 
 
-def check_domain(model: Model) -> DataFrame:
+def check_domain(model: Model, profiles: dict[str, DataFrame] | None = None) -> DataFrame:
     """Values outside declared domains: table_name, column_name, bad_rows. Nulls pass."""
-    tables = model.tables()
-    frames = [
-        _per_column_counts(
-            tables[t], t, {c: F.coalesce(_domain_failure(c, rule), F.lit(False)) for c, rule in DOMAINS[t].items()}, "bad_rows"
-        )
-        for t in LOAD_ORDER
-    ]
-    return _union([f for f in frames if f is not None])
+    profiles = profiles or _profiles(model)
+    return _union([_unpivot(profiles[t], t, "bad__", "bad_rows") for t in LOAD_ORDER])
 
 
 def integrity_audit(model: Model) -> DataFrame:
@@ -126,10 +138,11 @@ def integrity_audit(model: Model) -> DataFrame:
             "violations",
         )
     )
-    nn = check_not_null(model).select(
+    profiles = _profiles(model)
+    nn = check_not_null(model, profiles).select(
         "table_name", F.lit("not_null").alias("rule"), F.col("column_name").alias("column_names"), F.col("null_rows").alias("violations")
     )
-    dom = check_domain(model).select(
+    dom = check_domain(model, profiles).select(
         "table_name", F.lit("domain").alias("rule"), F.col("column_name").alias("column_names"), F.col("bad_rows").alias("violations")
     )
     return _union([pk, fk, nn, dom])
