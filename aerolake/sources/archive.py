@@ -87,3 +87,55 @@ def read_zip_csv(
         else:
             typed.append(F.col(f"`{c}`").cast(t).alias(c))
     return text.select("file_name", "line_no", *typed)
+
+
+# Member names of each raw feed inside the delivered archive, and the feed table each becomes.
+ARCHIVE_FEEDS = {
+    "ontime_reports": r"ONTIME_REPORTING_.*\.csv",
+    "station_weather": r"airport_weather_.*\.csv",
+    "airport_list": r"airports_list\.csv",
+    "airport_coords": r"AIRPORT_COORDINATES\.csv",
+    "carrier_codes": r"CARRIER_DECODE\.csv",
+}
+
+
+def feed_columns() -> dict[str, list[tuple[str, str]]]:
+    """The columns each feed table keeps, with their types."""
+    from aerolake.sources.ontime import ONTIME_COLUMNS
+    from aerolake.sources.weather import WEATHER_MEASURES
+
+    return {
+        "ontime_reports": list(ONTIME_COLUMNS),
+        "station_weather": [("STATION", "string"), ("NAME", "string"), ("DATE", "string")]
+        + [(m, "double") for m in WEATHER_MEASURES],
+        "airport_list": [
+            ("ORIGIN_AIRPORT_ID", "int"),
+            ("DISPLAY_AIRPORT_NAME", "string"),
+            ("ORIGIN_CITY_NAME", "string"),
+            ("NAME", "string"),
+        ],
+        "airport_coords": [
+            ("ORIGIN_AIRPORT_ID", "int"),
+            ("DISPLAY_AIRPORT_NAME", "string"),
+            ("LATITUDE", "double"),
+            ("LONGITUDE", "double"),
+        ],
+        "carrier_codes": [("AIRLINE_ID", "int"), ("UNIQUE_CARRIER", "string"), ("UNIQUE_CARRIER_NAME", "string")],
+    }
+
+
+def ingest_archive(spark: SparkSession, archives: Sequence[str], out_dir: str) -> DataFrame:
+    """Read the five raw feeds out of zip archives and write them as feed tables under ``out_dir``.
+
+    Each becomes ``out_dir/<table>.parquet`` with ``file_name`` and ``line_no``;
+    the single-file reference feeds keep only ``line_no``. Returns table_name and rows.
+    """
+    counts = []
+    for table, pattern in ARCHIVE_FEEDS.items():
+        rows = read_zip_csv(spark, archives, pattern, feed_columns()[table])
+        if table not in ("ontime_reports", "station_weather"):
+            rows = rows.drop("file_name")
+        path = f"{out_dir.rstrip('/')}/{table}.parquet"
+        rows.write.mode("errorifexists").parquet(path)
+        counts.append((table, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
