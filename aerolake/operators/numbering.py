@@ -29,6 +29,15 @@ def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
+def _range_count(df: DataFrame) -> int:
+    """Ranges to sort into: spark.sql.shuffle.partitions (the cluster's sizing for its data), but no
+    more than the input's own partitions or the cluster's parallelism, whichever is larger, so a
+    small table is not cut into hundreds of tiny files. Both are known when the plan is made."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)))
+
+
 def sequence_id(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -42,8 +51,7 @@ def sequence_id(
     to depend only on the data. The result is a new column ``id_col`` (bigint).
     """
     ordering = _order_columns(order)
-    # The range count follows spark.sql.shuffle.partitions, sized for the cluster's data.
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or _range_count(df)
     tagged = (
         df.repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
