@@ -1,4 +1,4 @@
-"""Audits of the reference feeds: conflicting codes and names, and station links."""
+"""Audits of the lookup feeds: conflicting codes and names, and station links."""
 
 from __future__ import annotations
 

@@ -96,15 +96,15 @@ class Model:
 
 
 @dataclass(frozen=True)
-class ReferenceDimensions:
-    """The dimensions built from the reference feeds alone, independent of on-time lines."""
+class LookupDimensions:
+    """The dimensions built from the lookup feeds (airport list, coordinates, carrier codes) alone."""
 
     location: DataFrame
     airport: DataFrame
     airline: DataFrame
 
     @classmethod
-    def build(cls, feeds: Feeds, write_once: bool = False) -> ReferenceDimensions:
+    def build(cls, feeds: Feeds, write_once: bool = False) -> LookupDimensions:
         location = build_location(feeds.airport_list)
         airport = build_airport(feeds.airport_coords, feeds.airport_list, location)
         airline = build_airline(feeds.carrier_codes)
@@ -115,10 +115,10 @@ class ReferenceDimensions:
         return cls(location, airport, airline)
 
 
-def build_unscoped(feeds: Feeds, reference: ReferenceDimensions | None = None) -> UnscopedModel:
+def build_unscoped(feeds: Feeds, lookups: LookupDimensions | None = None) -> UnscopedModel:
     """Build location, airport, airline, aircraft and flight over every input line."""
-    reference = reference or ReferenceDimensions.build(feeds)
-    location, airport, airline = reference.location, reference.airport, reference.airline
+    lookups = lookups or LookupDimensions.build(feeds)
+    location, airport, airline = lookups.location, lookups.airport, lookups.airline
     keys = aircraft_keys(feeds.ontime, feeds.carrier_codes)
     flights = numbered_flights(feeds.ontime, keys)
     return UnscopedModel(location, airport, airline, keys, flights)
@@ -137,13 +137,13 @@ def build_model_from_feeds(
     feeds: Feeds,
     airline_ids: Sequence[int] = DEFAULT_AIRLINE_IDS,
     year: int = DEFAULT_YEAR,
-    reference: ReferenceDimensions | None = None,
+    lookups: LookupDimensions | None = None,
 ) -> Model:
     """Run every build step and scope the result; weather links to the scoped airports.
 
-    ``reference`` reuses dimensions already built from the same reference feeds.
+    ``lookups`` reuses dimensions already built from the same lookup feeds.
     """
-    scoped = scope_model(build_unscoped(feeds, reference), airline_ids, year)
+    scoped = scope_model(build_unscoped(feeds, lookups), airline_ids, year)
     weather = build_weather(feeds.weather_lines, scoped["airport"])
     return Model(
         location=scoped["location"],

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans.model import Feeds, ReferenceDimensions, build_model_from_feeds, model_build
+from aerolake.plans.model import Feeds, LookupDimensions, build_model_from_feeds, model_build
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.plans.weather import build_weather
 from aerolake.sinks import versioned
@@ -84,7 +84,7 @@ def _run_stream(
 def ontime_incremental_load(
     spark: SparkSession,
     landing_dir: str,
-    reference_dir: str,
+    feeds_dir: str,
     output_dir: str,
     checkpoint_location: str,
     airline_ids: Sequence[int] = DEFAULT_AIRLINE_IDS,
@@ -94,30 +94,30 @@ def ontime_incremental_load(
     """Apply on-time files as they land; after each, publish the six tables rebuilt over all files seen.
 
     ``landing_dir`` receives one file per on-time report file, in name order;
-    the weather, airport and carrier feeds are read whole from ``reference_dir``.
+    the weather, airport and carrier feeds are read whole from ``feeds_dir``.
     Returns the published flight table once every landed file is applied.
     """
 
-    reference_feeds = Feeds(
+    lookup_feeds = Feeds(
         ontime=spark.createDataFrame([], ONTIME_FEED_SCHEMA),
-        weather_lines=weather_ingest(read_feed(spark, reference_dir, "station_weather")),
-        airport_list=read_feed(spark, reference_dir, "airport_list"),
-        airport_coords=read_feed(spark, reference_dir, "airport_coords"),
-        carrier_codes=read_feed(spark, reference_dir, "carrier_codes"),
+        weather_lines=weather_ingest(read_feed(spark, feeds_dir, "station_weather")),
+        airport_list=read_feed(spark, feeds_dir, "airport_list"),
+        airport_coords=read_feed(spark, feeds_dir, "airport_coords"),
+        carrier_codes=read_feed(spark, feeds_dir, "carrier_codes"),
     )
-    reference = ReferenceDimensions.build(reference_feeds, write_once=True)
+    lookups = LookupDimensions.build(lookup_feeds, write_once=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _accept_batch(batch, batch_id, output_dir)
         lines = accepted_lines(spark, output_dir, ONTIME_FEED_SCHEMA)
         feeds = Feeds(
             ontime=ontime_ingest(lines),
-            weather_lines=reference_feeds.weather_lines,
-            airport_list=reference_feeds.airport_list,
-            airport_coords=reference_feeds.airport_coords,
-            carrier_codes=reference_feeds.carrier_codes,
+            weather_lines=lookup_feeds.weather_lines,
+            airport_list=lookup_feeds.airport_list,
+            airport_coords=lookup_feeds.airport_coords,
+            carrier_codes=lookup_feeds.carrier_codes,
         )
-        model = build_model_from_feeds(feeds, airline_ids, year, reference)
+        model = build_model_from_feeds(feeds, airline_ids, year, lookups)
         versioned.publish_many(model.tables(), output_dir)
 
     _run_stream(spark, landing_dir, ONTIME_FEED_SCHEMA, checkpoint_location, apply, files_per_batch)
@@ -127,18 +127,18 @@ def ontime_incremental_load(
 def weather_incremental_load(
     spark: SparkSession,
     landing_dir: str,
-    reference_dir: str,
+    feeds_dir: str,
     output_dir: str,
     checkpoint_location: str,
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Apply weather lines as they land; after each batch, publish the weather table rebuilt over all lines.
 
-    Lines link to the scoped airports of the model built from ``reference_dir``,
+    Lines link to the scoped airports of the model built from ``feeds_dir``,
     which stay fixed. Returns the published weather table once every landed
     file is applied.
     """
-    airports = model_build(spark, reference_dir)[2].airport
+    airports = model_build(spark, feeds_dir)[2].airport
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _accept_batch(batch, batch_id, output_dir)
