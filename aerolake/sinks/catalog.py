@@ -52,3 +52,8 @@ def publish_catalog(tables: dict[str, DataFrame], database: str, base: str) -> D
     counts = [(t, upsert_table(spark, database, base, t, tables[t])) for t in LOAD_ORDER]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
+
+
+def table_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A whole stored catalog table."""
+    return spark.table(f"`{database}`.`{table}`")

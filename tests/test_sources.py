@@ -60,3 +60,15 @@ def test_zip_members(spark, scratch):
         ("ONTIME_REPORTING_01.csv", 2, 1, 2, "AA", None),
         ("ONTIME_REPORTING_02.csv", 1, 2, 5, "ZZ", 1.0),
     ]
+
+
+def test_inferred_scan_and_catalog_scan(spark, scratch):
+    from aerolake.sinks import catalog
+    from aerolake.sources.csv_files import read_csv_inferred
+
+    _write(f"{scratch}/CARRIER_DECODE.csv", "AIRLINE_ID,UNIQUE_CARRIER,UNIQUE_CARRIER_NAME\n19790,DL,Carrier D\n19805,AA,\n")
+    df = read_csv_inferred(spark, f"{scratch}/CARRIER_DECODE.csv")
+    assert dict(df.dtypes)["AIRLINE_ID"] == "int"
+    assert [tuple(r) for r in df.collect()] == [(19790, "DL", "Carrier D"), (19805, "AA", None)]
+    catalog.catalog_create(spark, "aerolake_scan_test", f"{scratch}/catalog")
+    assert catalog.table_scan(spark, "aerolake_scan_test", "airline").count() == 0
