@@ -5,8 +5,9 @@ micro-batch is first stored as a new folder of accepted lines and recorded in
 a lines log keyed by the batch id; a replayed batch (after a stop between the
 write and the stream's own commit) writes a new folder whose record supersedes
 the old one, so no line is ever counted twice. The tables are then rebuilt
-over every accepted line and published together as one new version, so
-readers switch from the previous state to the new one at once. Ids are
+over every accepted line and published together under one commit record, so
+readers switch from the previous state to the new one at once; the weather
+table keeps its committed version while the scoped airports stay the same. Ids are
 renumbered by the rebuild: a late line can move every later id, so an
 in-place update would rewrite the same rows anyway. The stream's checkpoint
 records which files were applied, so a restart resumes after the last one.
@@ -20,9 +21,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans.model import Feeds, LookupDimensions, build_model_from_feeds, model_build
+from aerolake.plans.model import Feeds, LookupDimensions, build_unscoped, model_build, scope_model
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.plans.weather import build_weather
+from aerolake.schema import LOAD_ORDER
 from aerolake.sinks import versioned
 from aerolake.sources.feeds import read_feed
 from aerolake.sources.ontime import ONTIME_COLUMNS, ontime_ingest
@@ -61,6 +63,15 @@ def _accept_batch(batch: DataFrame, batch_id: int, base: str) -> None:
     )
 
 
+def _same_as_published(spark: SparkSession, base: str, table: str, df: DataFrame) -> bool:
+    """Whether ``df`` holds exactly the rows of the committed version of ``table`` (copies counted)."""
+    record = versioned.current_version(spark, base, table)
+    if record is None:
+        return False
+    stored = spark.read.format(record["format"]).load(record["path"]).select(*df.columns)
+    return df.exceptAll(stored).isEmpty() and stored.exceptAll(df).isEmpty()
+
+
 def _run_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -117,8 +128,15 @@ def ontime_incremental_load(
             airport_coords=lookup_feeds.airport_coords,
             carrier_codes=lookup_feeds.carrier_codes,
         )
-        model = build_model_from_feeds(feeds, airline_ids, year, lookups)
-        versioned.publish_many(model.tables(), output_dir)
+        scoped = scope_model(build_unscoped(feeds, lookups), airline_ids, year)
+        changed = dict(scoped)
+        # Weather depends only on its lines and the scoped airports, so it is renumbered only when the
+        # airports change; otherwise its committed version stays current.
+        if versioned.current_version(spark, output_dir, "weather") is None or not _same_as_published(
+            spark, output_dir, "airport", scoped["airport"]
+        ):
+            changed["weather"] = build_weather(feeds.weather_lines, scoped["airport"])
+        versioned.publish_many({name: changed[name] for name in LOAD_ORDER if name in changed}, output_dir)
 
     _run_stream(spark, landing_dir, ONTIME_FEED_SCHEMA, checkpoint_location, apply, files_per_batch)
     return versioned.read_published(spark, output_dir, "flight")
