@@ -21,8 +21,9 @@ def text_before(value: Column | str, marker: str) -> Column:
 def title_case(value: Column | str) -> Column:
     """Upper-case every letter that starts the text or follows a non-letter; lower-case the rest.
 
-    ``O'NEIL-WEST`` gives ``O'Neil-West`` and ``2ND`` gives ``2Nd``. The text is cut
-    after each non-letter, so each piece starts a word for ``initcap``.
+    ``O'NEIL-WEST`` gives ``O'Neil-West`` and ``2ND`` gives ``2Nd``. The lower-cased
+    text is cut after each non-letter, so every piece starts where a capital belongs,
+    and the first character of each piece is upper-cased.
     """
     pieces = F.split(F.lower(_col(value)), r"(?<=\P{L})")
     return F.array_join(F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))), "")

@@ -7,9 +7,10 @@ split across many partitions), sorted within partitions, and tagged with its
 partition and the position inside it. The tagged rows are written once as a
 Parquet table in the shared checkpoint folder, so the per-partition counts
 (which read only the partition column) and the final numbering see the same
-rows, and the files come out clustered by the ordering. A running total over the per-partition counts (one row per
-partition, so bounded by the partition count, never by the data) gives each
-partition its offset; the offsets travel to the executors as one literal array.
+rows, and the files come out clustered by the ordering. A running total over
+the per-partition counts (one number per partition, so bounded by the
+partition count, never by the data) gives each partition its offset; the
+offsets travel to the executors as one literal array.
 """
 
 from __future__ import annotations
