@@ -16,7 +16,6 @@ records which files were applied, so a restart resumes after the last one.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +46,11 @@ def accepted_lines(spark: SparkSession, base: str, schema: str) -> DataFrame:
         latest = log.groupBy("batch_id").agg(F.max_by("path", "version").alias("path")).collect()
     except Exception:
         latest = []
-    frames = [spark.read.schema(schema).parquet(row["path"]) for row in latest]
-    if not frames:
+    paths = [row["path"] for row in latest]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, frames)
+    # One scan over every accepted folder, so the plan does not grow with the number of batches.
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _accept_batch(batch: DataFrame, batch_id: int, base: str) -> None:
