@@ -188,14 +188,12 @@ def run_weather_airport_day_duplicates(spark: SparkSession, source_dir: str) ->
 
 
 def run_report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the seven reports on the model and store each as a table with a rank column."""
+    """Run the seven reports on the model and store each as a table with a rank column, committed together."""
     model = _model(spark, source_dir)
     base = output_dir or versioned.output_base(spark, "reports")
-    counts = []
-    for name, report in reports.REPORTS.items():
-        result = reports.with_rank(report(model), name)
-        _, rows = versioned.publish(result, base, name)
-        counts.append((name, rows))
+    ranked = {name: reports.with_rank(report(model), name) for name, report in reports.REPORTS.items()}
+    # All seven are committed together, so readers never mix reports of two runs.
+    counts = versioned.publish_many(ranked, base)
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
