@@ -58,3 +58,18 @@ def test_catalog_upsert_is_repeatable(spark, scratch):
     assert catalog.upsert_table(spark, database, base, "location", changed) == 3
     stored = sorted(tuple(r) for r in spark.table(f"{database}.location").collect())
     assert stored == [(1, "A", " X"), (2, "B2", " Y"), (3, "C", " Z")]
+
+
+def test_publish_many_commits_tables_together(spark, scratch):
+    base = f"{scratch}/together"
+    a = _location(spark, [(1, "A", " X")])
+    b = _location(spark, [(2, "B", " Y"), (3, "C", " Z")])
+    assert versioned.publish_many({"location": a, "other": b}, base) == [("location", 1), ("other", 2)]
+    first = versioned.current_version(spark, base, "location")["version"]
+    assert versioned.current_version(spark, base, "other")["version"] == first
+    # A second run whose commit never happened leaves the first run current for both tables.
+    _location(spark, [(9, "Half", " W")]).write.parquet(f"{base}/location/{versioned.new_version()}")
+    assert versioned.read_published(spark, base, "location").count() == 1
+    versioned.publish_many({"location": b, "other": a}, base)
+    assert versioned.read_published(spark, base, "location").count() == 2
+    assert versioned.read_published(spark, base, "other").count() == 1
