@@ -72,3 +72,17 @@ def test_inferred_scan_and_catalog_scan(spark, scratch):
     assert [tuple(r) for r in df.collect()] == [(19790, "DL", "Carrier D"), (19805, "AA", None)]
     catalog.catalog_create(spark, "aerolake_scan_test", f"{scratch}/catalog")
     assert catalog.table_scan(spark, "aerolake_scan_test", "airline").count() == 0
+
+
+def test_ingest_fails_without_a_required_column(spark):
+    import pytest
+
+    from aerolake.sources.weather import weather_ingest
+
+    lines = spark.createDataFrame([("airport_weather_2019.csv", 1, "S1", "X AIRPORT", "2019-01-01")],
+                                  "file_name string, line_no bigint, STATION string, NAME string, DATE string")
+    with pytest.raises(ValueError, match="missing required columns"):
+        weather_ingest(lines)
+    ontime = spark.createDataFrame([("ONTIME_REPORTING_01.csv", 1, 1)], "file_name string, line_no bigint, month int")
+    with pytest.raises(ValueError, match="DAY_OF_MONTH"):
+        ontime_ingest(ontime)
