@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 
@@ -32,6 +34,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory. Jobs
     that cut lineage need it; it must be a filesystem every executor can reach.
+    Only a session on a local master, whose executor is this process, gets a temporary folder where none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +44,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if re.fullmatch(r"local(\[.*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="aerolake-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint directory: set spark.checkpoint.dir to a folder shared by all executors"
     )
