@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import connected_components
@@ -35,7 +35,9 @@ from aerolake.session import materialize
 BLOCK = 1 << 22  # shingles counted together when looking for common ones
 COMMON = 1 << 20  # a shingle is common above this share of all shingles, so at most so many are
 MISS = 1e-15  # chance, per linked pair, that a shortened key list shares no key
-SHARED = 5  # keys that two shortened lists of a linked pair share at least (chance to miss: below 1e-9)
+SKETCH = 32  # smallest hashes kept of each set, an even sample of it
+LINKED_SHARE = 10  # of them that a pair at 80 % shares at least (chance of fewer: below 1e-9)
+WINDOW_SHARE = 5  # and a pair at twice the distance (below 1e-7)
 SMALL_REGION = 200  # members that are joined without a further pivot
 PIVOT_ROUNDS = 2
 
@@ -63,7 +65,7 @@ def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
             every = np.sort(np.concatenate(sets))
             edges = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1], [True]]))
             times = np.diff(edges)
-            kept = times >= 4
+            kept = times >= 2
             return pa.record_batch(
                 {
                     "shingle": np.append(every[edges[:-1][kept]].view(np.int64), 0),
@@ -108,14 +110,18 @@ def _keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.nd
     return np.concatenate([shingles[~often][:enough], shingles[often][: max(0, enough - rare)]]), 100 * (size - rare) // size
 
 
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()), pa.array(np.concatenate(values)))
+
+
 def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, 128-bit hash of the set, share of common shingles, keys."""
+    """Per document: set size, 128-bit hash of the set, share of common shingles, keys, smallest hashes."""
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, words))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                sizes, low, high, shares, keys = [], [], [], [], []
+                sizes, low, high, shares, keys, least = [], [], [], [], [], []
                 for one in shingle_sets(part, words):
                     sizes.append(len(one))
                     low.append(one.sum(dtype=np.uint64))
@@ -123,7 +129,7 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     listed, share = _keys(one, common.value, percent) if len(one) else (one, 0)
                     keys.append(listed.view(np.int64))
                     shares.append(share)
-                ends = np.cumsum([0, *map(len, keys)])
+                    least.append(one[:SKETCH].view(np.int64))
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id").slice(part.first, part.rows),
@@ -131,11 +137,12 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
                         "low": np.array(low, np.uint64).view(np.int64),
                         "high": np.array(high, np.uint64).view(np.int64),
                         "share": pa.array(shares, pa.int32()),
-                        "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
+                        "keys": _lists(keys),
+                        "sketch": _lists(least),
                     }
                 )
 
-    return texts.mapInArrow(sketch, "doc_id long, size long, low long, high long, share int, keys array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, size long, low long, high long, share int, keys array<long>, sketch array<long>")
 
 
 def _measure(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -183,7 +190,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     classes = materialize(
         sets.where("doc_id is not null and size > 0")
         .groupBy(*content)
-        .agg(F.min("doc_id").alias("node"), F.first("share").alias("share"), F.first("keys").alias("keys")),
+        .agg(F.min("doc_id").alias("node"), F.first("share").alias("share"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")),
         "shingle-classes",
     )
     near = materialize(_links(classes, texts, words, percent), "links")
@@ -201,8 +208,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
 def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that connect every two classes which a chain of links joins."""
     reach = 1 - percent / 100
-    listed = classes.withColumn("whole", F.size("keys") > F.floor((100 - percent) * F.col("size") / 100))
-    member = F.struct("node", "size", "whole", "keys")
+    sketches = classes.select("node", "size", "sketch")
     regions = classes.select(F.explode("keys").alias("key"), "node", "size", "share")
     crowded = regions.groupBy("key").count().where("count > 1").select("key")
     regions = materialize(regions.join(crowded, "key"), "regions")
@@ -221,39 +227,38 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             "key", "node", "size", "share", (-F.col("pivot.node")).alias("pivot"), F.col("pivot.of").alias("of")
         )
         cells = cells.where("node <> pivot")
-        # Sizes alone put some pairs so far apart that no window joins them; the others are measured.
+        # Sizes or samples put most pairs so far apart that no window joins them; the others are measured.
         apart = 1 - F.least("size", "of") / F.greatest("size", "of")
         pairs = cells.where(apart <= 2 * reach).select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+        pairs = pairs.join(sketches.select(F.col("node").alias("a"), F.struct("size", "sketch").alias("one")), "a")
+        pairs = pairs.join(sketches.select(F.col("node").alias("b"), F.struct("size", "sketch").alias("other")), "b")
+        pairs = pairs.where(_alike("one", "other", WINDOW_SHARE, 1 - 2 * reach)).select("a", "b")
         measured = materialize(_measure(pairs, texts, words), "distances")
         links = links.union(_linked(measured, percent))
         distance = measured.select(
             F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("united")).alias("distance")
         )
-        placed = cells.join(distance, ["node", "pivot"], "left").withColumn("distance", F.coalesce("distance", apart))
+        placed = cells.join(distance, ["node", "pivot"], "left").withColumn("distance", F.coalesce("distance", F.greatest(apart, F.lit(2 * reach))))
         outside = F.col("distance") > reach
         nearest = placed.where(outside).groupBy("key").agg(F.min("distance").alias("nearest"))
         # A member inside is linked to the pivot. It stays only if its window reaches a member outside.
         left = placed.join(nearest, "key").where(outside | (F.col("distance") >= F.col("nearest") - reach - 1e-9))
-        regions = materialize(_apart(left.select("key", "node", "size", "share"), connected_components(links)), "regions")
+        regions = materialize(_apart(left.select("key", "node", "size", "share"), links), "regions")
         if regions.groupBy("key").count().where(F.col("count") > SMALL_REGION).isEmpty():
             break
 
-    rest = regions.select("key", "node", "component").join(listed.select("node", member.alias("m")), "node")
+    rest = regions.select("key", "node", "component").join(sketches, "node")
     # Linked sets differ in size by a factor of at most 100 / percent, so by one step of this scale.
-    step = F.floor(F.log(F.col("m.size").cast("double")) / math.log(100 / percent))
+    step = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent))
     one = rest.withColumn("step", step).alias("one")
     other = rest.withColumn("step", F.explode(F.array(step - 1, step, step + 1))).alias("other")
-    common = F.array_intersect("one.m.keys", "other.m.keys")
-    alike = (
+    near = (
         (F.col("one.component") < F.col("other.component"))
-        & (F.least("one.m.size", "other.m.size") * 100 >= F.greatest("one.m.size", "other.m.size") * percent)
-        & (F.col("one.m.whole") | F.col("other.m.whole") | (F.size(common) >= SHARED))
-    )
-    pairs = one.join(
-        other, (F.col("one.key") == F.col("other.key")) & (F.col("one.step") == F.col("other.step")) & alike
-    ).select(
-        F.col("one.m.node").alias("a"), F.col("other.m.node").alias("b")
+        & (F.least("one.size", "other.size") * 100 >= F.greatest("one.size", "other.size") * percent)
+        & _alike("one", "other", LINKED_SHARE, percent / 100)
     )
+    pairs = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.step") == F.col("other.step")) & near)
+    pairs = pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
     return links.union(_linked(_measure(pairs.distinct(), texts, words), percent))
 
 
@@ -261,10 +266,21 @@ def _linked(measured: DataFrame, percent: int) -> DataFrame:
     return measured.where(F.col("shared") * 100 >= F.col("united") * percent).select("a", "b")
 
 
-def _apart(regions: DataFrame, components: DataFrame) -> DataFrame:
-    """Regions that still hold more than one component, with each member's component and its number of nodes."""
-    weights = components.groupBy("component").agg(F.count("*").alias("weight"))
-    known = components.join(weights, "component")
+def _alike(one: str, other: str, shared: int, similarity: float) -> Column:
+    """Whether two sets can be so similar, by the hashes that their samples share. Small sets are their own sample."""
+    smaller = F.least(f"{one}.size", f"{other}.size")
+    return F.size(F.array_intersect(f"{one}.sketch", f"{other}.sketch")) >= F.least(F.lit(shared), F.floor(smaller * similarity))
+
+
+def _apart(regions: DataFrame, links: DataFrame) -> DataFrame:
+    """Regions that still hold more than one component, as far as two steps along the links to pivots show.
+
+    Adds each member's component and the number of nodes in it.
+    """
+    first = links.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("step"))
+    second = first.select(F.col("node").alias("step"), F.col("step").alias("component"))
+    known = first.join(second, "step", "left").select("node", F.coalesce("component", "step").alias("component"))
+    known = known.join(known.groupBy("component").agg(F.count("*").alias("weight")), "component")
     named = regions.join(known, "node", "left").withColumns(
         {"component": F.coalesce("component", "node"), "weight": F.coalesce("weight", F.lit(1).cast("long"))}
     )
