@@ -40,6 +40,7 @@ LINKED_SHARE = 10  # of them that a pair at 80 % shares at least (chance of fewe
 WINDOW_SHARE = 5  # and a pair at twice the distance (below 1e-7)
 SMALL_REGION = 200  # members that are joined without a further pivot
 PIVOT_ROUNDS = 2
+BLOCK_COLUMNS = 4096  # shingles compared at once within a large region
 
 
 def shingle_sets(texts: Texts, words: int) -> Iterator[np.ndarray]:
@@ -216,10 +217,10 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     texts = materialize(texts.join(involved, "doc_id", "left_semi"), "region-texts")
 
     links = texts.sparkSession.createDataFrame([], "a long, b long")
-    regions = regions.withColumns({"component": F.col("node"), "weight": F.lit(1).cast("long")})
     for turn in range(PIVOT_ROUNDS):
-        # First the member with the most common shingles, which resembles most copies; then one of the smallest component.
-        leads = F.col("share") if turn == 0 else -F.col("weight")
+        # First the member with the most common shingles, which resembles most copies; then any, so that the
+        # regions which a group of copies shares try different ones.
+        leads = F.col("share").cast("long") if turn == 0 else F.xxhash64("key", "node")
         pivots = regions.groupBy("key").agg(
             F.max(F.struct(leads.alias("leads"), (-F.col("node")).alias("node"), F.col("size").alias("of"))).alias("pivot")
         )
@@ -243,11 +244,16 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
         nearest = placed.where(outside).groupBy("key").agg(F.min("distance").alias("nearest"))
         # A member inside is linked to the pivot. It stays only if its window reaches a member outside.
         left = placed.join(nearest, "key").where(outside | (F.col("distance") >= F.col("nearest") - reach - 1e-9))
-        regions = materialize(_apart(left.select("key", "node", "size", "share"), links), "regions")
+        known = connected_components(links) if turn else _pivots_of(links)
+        regions = materialize(_apart(left.select("key", "node", "size", "share"), known), "regions")
         if regions.groupBy("key").count().where(F.col("count") > SMALL_REGION).isEmpty():
             break
 
-    rest = regions.select("key", "node", "component").join(sketches, "node")
+    crowds = regions.groupBy("key").agg(F.ceil(F.count("*") / SMALL_REGION).cast("int").alias("blocks"))
+    regions = regions.join(crowds, "key")
+    links = links.union(_joined_in_blocks(regions.where("blocks > 1"), texts, words, percent))
+
+    rest = regions.where("blocks = 1").select("key", "node", "component").join(sketches, "node")
     # Linked sets differ in size by a factor of at most 100 / percent, so by one step of this scale.
     step = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent))
     one = rest.withColumn("step", step).alias("one")
@@ -262,6 +268,41 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return links.union(_linked(_measure(pairs.distinct(), texts, words), percent))
 
 
+def _joined_in_blocks(regions: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links in large regions between members of different components.
+
+    Members are dealt to blocks, and every two blocks of a region meet in a group of their own. So a group holds
+    ``2 * SMALL_REGION`` members or so however large the region is, and only links leave it.
+    """
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
+    dealt = regions.select("key", "node", "component", block.alias("block"), partner).select(
+        "key", "node", "component", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    )
+    members = dealt.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+
+    def link(group: pa.Table) -> pa.Table:
+        nodes = group.column("node").to_numpy()
+        components = group.column("component").to_numpy()
+        sets = [one for part in slices(group.column("text")) for one in shingle_sets(part, words)]
+        sizes = np.array([len(one) for one in sets])
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        column = np.cumsum(times > 1) - 1
+        shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+        width = int((times > 1).sum())
+        for start in range(0, width, BLOCK_COLUMNS):
+            own = (times[place] > 1) & (column[place] >= start) & (column[place] < start + BLOCK_COLUMNS)
+            has = np.zeros((len(sets), min(BLOCK_COLUMNS, width - start)), dtype=np.float32)
+            has[owners[own], column[place[own]] - start] = 1
+            shared += has @ has.T
+        united = sizes[:, None] + sizes[None, :] - shared
+        a, b = np.nonzero((100 * shared >= percent * united) & (components[:, None] < components[None, :]))
+        return pa.table({"a": nodes[a], "b": nodes[b]})
+
+    return members.groupBy("key", "low", "high").applyInArrow(link, "a long, b long")
+
+
 def _linked(measured: DataFrame, percent: int) -> DataFrame:
     return measured.where(F.col("shared") * 100 >= F.col("united") * percent).select("a", "b")
 
@@ -272,17 +313,15 @@ def _alike(one: str, other: str, shared: int, similarity: float) -> Column:
     return F.size(F.array_intersect(f"{one}.sketch", f"{other}.sketch")) >= F.least(F.lit(shared), F.floor(smaller * similarity))
 
 
-def _apart(regions: DataFrame, links: DataFrame) -> DataFrame:
-    """Regions that still hold more than one component, as far as two steps along the links to pivots show.
-
-    Adds each member's component and the number of nodes in it.
-    """
+def _pivots_of(links: DataFrame) -> DataFrame:
+    """Components as far as two steps along the links to pivots show them, which is nearly all after one round."""
     first = links.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("step"))
     second = first.select(F.col("node").alias("step"), F.col("step").alias("component"))
-    known = first.join(second, "step", "left").select("node", F.coalesce("component", "step").alias("component"))
-    known = known.join(known.groupBy("component").agg(F.count("*").alias("weight")), "component")
-    named = regions.join(known, "node", "left").withColumns(
-        {"component": F.coalesce("component", "node"), "weight": F.coalesce("weight", F.lit(1).cast("long"))}
-    )
+    return first.join(second, "step", "left").select("node", F.coalesce("component", "step").alias("component"))
+
+
+def _apart(regions: DataFrame, known: DataFrame) -> DataFrame:
+    """Regions that still hold more than one component, with each member's component."""
+    named = regions.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return named.join(mixed.select("key"), "key")
