@@ -24,19 +24,23 @@ from aerolake.session import materialize
 
 _PID = "__seq_pid"
 _MID = "__seq_mid"
+RANGE_BYTES = 64 << 20
+UNKNOWN_BYTES = 1 << 62  # the planner's size for rows that come from no file is above this
 
 
 def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
-def _range_count(df: DataFrame) -> int:
-    """Ranges to sort into: spark.sql.shuffle.partitions (the cluster's sizing for its data), but no
-    more than the input's own partitions or the cluster's parallelism, whichever is larger, so a
-    small table is not cut into hundreds of tiny files. Both are known when the plan is made."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)))
+def range_count(df: DataFrame) -> int:
+    """Ranges to sort into: one per ``RANGE_BYTES`` of the files that ``df`` reads, without an upper limit.
+
+    The sizes come from the plan's leaves, so no job runs. Small inputs get one range per core.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    size = sum(s for s in sizes if s < UNKNOWN_BYTES)
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-size // RANGE_BYTES))
 
 
 def sequence_id(
@@ -52,7 +56,7 @@ def sequence_id(
     to depend only on the data. The result is a new column ``id_col`` (bigint).
     """
     ordering = _order_columns(order)
-    n = num_partitions or _range_count(df)
+    n = num_partitions or range_count(df)
     tagged = (
         df.repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)

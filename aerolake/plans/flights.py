@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.clocks import hhmm_to_minutes
@@ -15,6 +15,11 @@ CLOCKS = ["CRS_DEP_TIME", "DEP_TIME", "CRS_ARR_TIME", "ARR_TIME"]
 ROUNDED_MEASURES = ["CANCELLED", "DISTANCE", "CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY"]
 
 
+def _checked_clock(name: str) -> Column:
+    """The raw clock; an impossible one fails the job here, before any flight is scoped out."""
+    return F.when(hhmm_to_minutes(name).isNull() & F.col(name).isNull(), None).otherwise(F.col(name)).alias(name)
+
+
 def numbered_flights(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
     """On-time lines of known carriers, with DATE, AIRCRAFT_ID and a gap-free 0-based ID.
 
@@ -35,7 +40,7 @@ def numbered_flights(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
         "AIRCRAFT_ID",
         "ORIGIN_AIRPORT_ID",
         "DEST_AIRPORT_ID",
-        *CLOCKS,
+        *[_checked_clock(c) for c in CLOCKS],
         *[round_half_up_int(F.col(c)).alias(c) for c in ROUNDED_MEASURES],
     )
     order = [

@@ -8,15 +8,20 @@ take an output folder, defaulting to :func:`aerolake.sinks.versioned.output_base
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.plans import audits, integrity, reports, validation
+from aerolake.plans import audits, integrity, reports, summaries, validation
 from aerolake.plans.dimensions import collapse_coordinates
-from aerolake.plans.flights import flight_clocks_keep_midnight
-from aerolake.plans.model import model_build
+from aerolake.plans.flights import flight_clocks_keep_midnight, flight_table
+from aerolake.plans.model import Model, build_for, stored_model
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
+from aerolake.schema import LOAD_ORDER, conform
 from aerolake.sinks import catalog, staged_csv, versioned
 from aerolake.sources.feeds import read_feed
+from aerolake.sources.ontime import ontime_ingest
+from aerolake.sources.weather import weather_ingest
 
 
 # Ingest and unscoped builds
@@ -24,12 +29,12 @@ from aerolake.sources.feeds import read_feed
 
 def run_ontime_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed on-time lines with the year their file states."""
-    return model_build(spark, source_dir)[0].ontime
+    return ontime_ingest(read_feed(spark, source_dir, "ontime_reports"))
 
 
 def run_weather_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both weather files stacked, dates parsed, station names cleaned."""
-    return model_build(spark, source_dir)[0].weather_lines
+    return weather_ingest(read_feed(spark, source_dir, "station_weather"))
 
 
 def run_airport_coords_collapse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,32 +44,32 @@ def run_airport_coords_collapse(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_build_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """City and state dimension with first-position ids."""
-    return model_build(spark, source_dir)[1].location
+    return build_for(spark, source_dir).location
 
 
 def run_build_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airport dimension: collapsed coordinates matched to the airport list."""
-    return model_build(spark, source_dir)[1].airport
+    return build_for(spark, source_dir).airport
 
 
 def run_build_airline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carrier dimension: one row per airline id, first line's values."""
-    return model_build(spark, source_dir)[1].airline
+    return build_for(spark, source_dir).airline
 
 
 def run_build_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carrier code and flight number pairs numbered by first appearance."""
-    return model_build(spark, source_dir)[1].aircraft
+    return conform(build_for(spark, source_dir).aircraft_keys, "aircraft")
 
 
 def run_build_flight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unscoped flight fact with gap-free ids in date order."""
-    return model_build(spark, source_dir)[1].flight
+    return flight_table(build_for(spark, source_dir).numbered_flights)
 
 
 def run_flight_clocks_keep_midnight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight clocks in minutes, keeping 00:01-00:59."""
-    return flight_clocks_keep_midnight(model_build(spark, source_dir)[1].numbered_flights)
+    return flight_clocks_keep_midnight(build_for(spark, source_dir).numbered_flights)
 
 
 # Scoped model
@@ -72,41 +77,48 @@ def run_flight_clocks_keep_midnight(spark: SparkSession, source_dir: str) -> Dat
 
 def run_scope_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flights of the two covered airlines in the covered year."""
-    return model_build(spark, source_dir, DEFAULT_AIRLINE_IDS, DEFAULT_YEAR)[2].flight
+    return build_for(spark, source_dir).scoped["flight"]
 
 
 def run_scoped_airline(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published airline table."""
-    return model_build(spark, source_dir)[2].airline
+    return build_for(spark, source_dir).scoped["airline"]
 
 
 def run_scoped_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published aircraft table."""
-    return model_build(spark, source_dir)[2].aircraft
+    return build_for(spark, source_dir).scoped["aircraft"]
 
 
 def run_scoped_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published airport table."""
-    return model_build(spark, source_dir)[2].airport
+    return build_for(spark, source_dir).scoped["airport"]
 
 
 def run_scoped_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published location table."""
-    return model_build(spark, source_dir)[2].location
+    return build_for(spark, source_dir).scoped["location"]
 
 
 def run_build_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published weather table, linked to scoped airports."""
-    return model_build(spark, source_dir)[2].weather
+    return build_for(spark, source_dir).model.weather
 
 
-def publish_model(spark: SparkSession, source_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def publish_model(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    fmt: str = "parquet",
+    airline_ids: Sequence[int] = DEFAULT_AIRLINE_IDS,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
     """Build the scoped model and publish its six tables, parents first.
 
     Returns table_name, write_order and rows written. Each table is a new
     committed version, so a rerun after a stop replaces every table whole.
     """
-    model = model_build(spark, source_dir)[2]
+    model = build_for(spark, source_dir, airline_ids, year).model
     base = output_dir or versioned.output_base(spark, "model")
     written = versioned.publish_many(model.tables(), base, fmt)
     counts = [(table, order, rows) for order, (table, rows) in enumerate(written, start=1)]
@@ -120,16 +132,32 @@ def run_etl_normalize_model(spark: SparkSession, source_dir: str, output_dir: st
     return versioned.read_published(spark, base, "flight")
 
 
-def run_publish_files(spark: SparkSession, source_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Publish the six scoped tables in ``fmt`` under a storage prefix."""
-    return publish_model(spark, source_dir, output_dir or versioned.output_base(spark, "files"), fmt)
+def run_publish_versioned(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = (2019, 2020),
+    airline_ids: Sequence[int] = DEFAULT_AIRLINE_IDS,
+) -> DataFrame:
+    """Publish the model of each year as a new version of all six tables; list every version with its rows.
+
+    All six tables switch together when the version's commit record is written; earlier versions stay readable.
+    """
+    base = output_dir or f"{versioned.output_base(spark, 'versions')}/{versioned.new_version()}"
+    for year in years:
+        publish_model(spark, source_dir, base, airline_ids=airline_ids, year=year)
+    found = [
+        (v["version"], v["table_name"], spark.read.format(v["format"]).load(v["path"]).count(), v["is_current"])
+        for v in versioned.versions(spark, base).collect()
+    ]
+    return spark.createDataFrame(found, "version int, table_name string, rows bigint, is_current boolean")
 
 
 # Reports
 
 
-def _model(spark: SparkSession, source_dir: str):
-    return model_build(spark, source_dir)[2]
+def _model(spark: SparkSession, source_dir: str) -> Model:
+    return build_for(spark, source_dir).model
 
 
 def run_knock_on_delays(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,8 +261,8 @@ def run_integrity_audit(spark: SparkSession, source_dir: str, output_dir: str |
 
 def run_ontime_validate_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate on-time lines and write the failing ones with reasons to a quarantine table."""
-    feeds = model_build(spark, source_dir)[0]
-    failing = validation.validate_ontime(feeds.ontime, feeds.carrier_codes, feeds.airport_list)
+    ontime, carriers, airports = (read_feed(spark, source_dir, n) for n in ("ontime_reports", "carrier_codes", "airport_list"))
+    failing = validation.validate_ontime(ontime_ingest(ontime), carriers, airports)
     base = output_dir or versioned.output_base(spark, "quarantine")
     versioned.publish(failing, base, "ontime_quarantine")
     return versioned.read_published(spark, base, "ontime_quarantine")
@@ -242,8 +270,7 @@ def run_ontime_validate_quarantine(spark: SparkSession, source_dir: str, output_
 
 def run_weather_validate(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate weather lines and write the failing ones with reasons to a quarantine table."""
-    _, unscoped, _ = model_build(spark, source_dir)
-    failing = validation.validate_weather(read_feed(spark, source_dir, "station_weather"), unscoped.airport)
+    failing = validation.validate_weather(read_feed(spark, source_dir, "station_weather"), build_for(spark, source_dir).airport)
     base = output_dir or versioned.output_base(spark, "quarantine")
     versioned.publish(failing, base, "weather_quarantine")
     return versioned.read_published(spark, base, "weather_quarantine")
@@ -251,8 +278,7 @@ def run_weather_validate(spark: SparkSession, source_dir: str, output_dir: str |
 
 def run_weather_station_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which airport each weather station links to."""
-    _, unscoped, _ = model_build(spark, source_dir)
-    return audits.weather_station_link_audit(read_feed(spark, source_dir, "station_weather"), unscoped.airport)
+    return audits.weather_station_link_audit(read_feed(spark, source_dir, "station_weather"), build_for(spark, source_dir).airport)
 
 
 def run_carrier_decode_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,4 +316,62 @@ def run_publish_catalog(
     """The load entry point: upsert the scoped tables into catalog tables, parents first."""
     model = _model(spark, source_dir)
     base = output_dir or versioned.output_base(spark, f"catalog_{database}")
-    return catalog.publish_catalog(model.tables(), database, base)
+    loaded = catalog.publish_catalog(model.tables(), database, base)
+    stored = stored_model(lambda table: catalog.table_scan(spark, database, table))
+    versioned.publish(integrity.integrity_audit(stored), base, "integrity_audit")
+    return loaded
+
+
+def run_catalog_list(spark: SparkSession, source_dir: str, database: str = "flights_listed") -> DataFrame:
+    """The model's tables that the catalog holds after a load, parents first."""
+    run_publish_catalog(spark, source_dir, database)
+    held = {row["tableName"].lower() for row in catalog.list_tables(spark, database).collect()}
+    found = enumerate([table for table in LOAD_ORDER if table in held], start=1)
+    return spark.createDataFrame(list(found), "position int, table_name string")
+
+
+def run_catalog_table_scan(
+    spark: SparkSession, source_dir: str, table_name: str = "flight", database: str = "flights_scanned"
+) -> DataFrame:
+    """A whole stored table of the loaded model, read from the catalog by its name."""
+    if table_name.lower() not in LOAD_ORDER:
+        raise ValueError(f"{table_name} is no table of the model; choose one of {', '.join(LOAD_ORDER)}")
+    run_publish_catalog(spark, source_dir, database)
+    return catalog.table_scan(spark, database, table_name.lower())
+
+
+def run_stored_model_reports(
+    spark: SparkSession, source_dir: str | None, output_dir: str | None = None, **parameters: int
+) -> DataFrame:
+    """The seven reports over a stored model, as rows of report, subject, detail and value.
+
+    With ``source_dir`` the model is published first; without it the reports read what an earlier load
+    left under ``output_dir``. ``parameters`` are those of :func:`aerolake.plans.summaries.all_reports`.
+    """
+    base = output_dir or versioned.output_base(spark, "stored-model")
+    if source_dir:
+        publish_model(spark, source_dir, base)
+    return summaries.all_reports(stored_model(lambda table: versioned.read_published(spark, base, table)), **parameters)
+
+
+def run_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw on-time line accounted for, per file: published, or left out and why."""
+    build = build_for(spark, source_dir)
+    counted = summaries.load_reconciliation(build.ontime, build.aircraft_keys)
+    summaries.check_published(counted, build.scoped["flight"].count())
+    return counted
+
+
+def run_airframe_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legs of each airframe in order, with late departures that follow its late arrival."""
+    return summaries.airframe_rotations(ontime_ingest(read_feed(spark, source_dir, "ontime_reports")))
+
+
+def run_punctuality_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights, cancellations, late flights and delay minutes at every level of airline, origin and month."""
+    return summaries.punctuality_cube(_model(spark, source_dir))
+
+
+def run_weather_type_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of late arrivals with and without each weather type at the destination."""
+    return summaries.weather_type_effect(_model(spark, source_dir))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -169,12 +170,97 @@ def build_model(
     return build_model_from_feeds(Feeds.read(spark, source_dir), airline_ids, year)
 
 
-_BUILDS: dict[tuple, tuple[Feeds, UnscopedModel, Model]] = {}
+class ModelBuild:
+    """The tables of one set of feeds, each built when first asked for and written once to the checkpoint folder.
 
+    A table reads only the feeds it is made of, so a fault in one feed does not stop jobs on the others.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, airline_ids: Sequence[int], year: int) -> None:
+        self.spark, self.source_dir, self.airline_ids, self.year = spark, source_dir, airline_ids, year
+
+    def _feed(self, name: str) -> DataFrame:
+        return read_feed(self.spark, self.source_dir, name)
+
+    @cached_property
+    def ontime(self) -> DataFrame:
+        return ontime_ingest(self._feed("ontime_reports"))
+
+    @cached_property
+    def location(self) -> DataFrame:
+        return materialize(build_location(self._feed("airport_list")), "location")
+
+    @cached_property
+    def airport(self) -> DataFrame:
+        return materialize(build_airport(self._feed("airport_coords"), self._feed("airport_list"), self.location), "airport")
+
+    @cached_property
+    def airline(self) -> DataFrame:
+        return materialize(build_airline(self._feed("carrier_codes")), "airline")
+
+    @cached_property
+    def aircraft_keys(self) -> DataFrame:
+        return materialize(aircraft_keys(self.ontime, self._feed("carrier_codes")), "aircraft")
+
+    @cached_property
+    def numbered_flights(self) -> DataFrame:
+        return numbered_flights(self.ontime, self.aircraft_keys)
+
+    @cached_property
+    def feeds(self) -> Feeds:
+        return Feeds.read(self.spark, self.source_dir)
+
+    @cached_property
+    def unscoped(self) -> UnscopedModel:
+        return UnscopedModel(self.location, self.airport, self.airline, self.aircraft_keys, self.numbered_flights)
+
+    @cached_property
+    def scoped(self) -> dict[str, DataFrame]:
+        scoped = scope_model(self.unscoped, self.airline_ids, self.year)
+        return scoped | {n: materialize(scoped[n], f"scoped-{n}") for n in ("airline", "aircraft", "airport", "location")}
+
+    @cached_property
+    def model(self) -> Model:
+        weather = build_weather(weather_ingest(self._feed("station_weather")), self.scoped["airport"])
+        tables = {name: weather if name == "weather" else self.scoped[name] for name in LOAD_ORDER}
+        plain = Model(**tables)
+        return Model(
+            **tables,
+            places=materialize(plain.airport_places(), "places"),
+            carriers=materialize(plain.carrier_names(), "carriers"),
+        )
+
+
+_BUILDS: dict[tuple, tuple[tuple, ModelBuild]] = {}
 
-def _materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a dimension table to the checkpoint folder once, so every report reads it directly."""
-    return materialize(df, name)
+
+def feed_files(spark: SparkSession, source_dir: str) -> tuple:
+    """Path, size and time of change of every file under a folder, from the file system's listing."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(source_dir)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while listed.hasNext():
+        file = listed.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def build_for(
+    spark: SparkSession,
+    source_dir: str,
+    airline_ids: Sequence[int] = DEFAULT_AIRLINE_IDS,
+    year: int = DEFAULT_YEAR,
+    reuse: bool = True,
+) -> ModelBuild:
+    """The build of the feeds as they are now; jobs of one session share it until a file changes."""
+    session = spark.sparkContext.applicationId
+    key = (session, source_dir.rstrip("/"), tuple(airline_ids), year)
+    files = feed_files(spark, source_dir)
+    known = _BUILDS.get(key)
+    if not reuse or known is None or known[0] != files:
+        _BUILDS[key] = (files, ModelBuild(spark, source_dir, airline_ids, year))
+    return _BUILDS[key][1]
 
 
 def model_build(
@@ -184,38 +270,11 @@ def model_build(
     year: int = DEFAULT_YEAR,
     reuse: bool = True,
 ) -> tuple[Feeds, UnscopedModel, Model]:
-    """Feeds, unscoped tables and scoped model for ``source_dir``, built once per session.
+    """Feeds, unscoped tables and scoped model for ``source_dir``."""
+    build = build_for(spark, source_dir, airline_ids, year, reuse)
+    return build.feeds, build.unscoped, build.model
 
-    The numbered tables are checkpointed, so reusing a build within a session
-    reads the same materialized ids; pass ``reuse=False`` after the feeds change.
-    """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), tuple(airline_ids), year)
-    if not reuse or key not in _BUILDS:
-        feeds = Feeds.read(spark, source_dir)
-        built = build_unscoped(feeds)
-        unscoped = UnscopedModel(
-            location=_materialize(built.location, "location"),
-            airport=_materialize(built.airport, "airport"),
-            airline=_materialize(built.airline, "airline"),
-            aircraft_keys=_materialize(built.aircraft_keys, "aircraft"),
-            numbered_flights=built.numbered_flights,
-        )
-        scoped = scope_model(unscoped, airline_ids, year)
-        for name in ("airline", "aircraft", "airport", "location"):
-            scoped[name] = _materialize(scoped[name], f"scoped-{name}")
-        weather = build_weather(feeds.weather_lines, scoped["airport"])
-        model = Model(
-            location=scoped["location"],
-            airport=scoped["airport"],
-            airline=scoped["airline"],
-            aircraft=scoped["aircraft"],
-            flight=scoped["flight"],
-            weather=weather,
-        )
-        model = Model(
-            **{name: getattr(model, name) for name in LOAD_ORDER},
-            places=_materialize(model.airport_places(), "places"),
-            carriers=_materialize(model.carrier_names(), "carriers"),
-        )
-        _BUILDS[key] = (feeds, unscoped, model)
-    return _BUILDS[key]
+
+def stored_model(read: Callable[[str], DataFrame]) -> Model:
+    """The model of an earlier load; ``read`` returns a stored table by its name."""
+    return Model(**{name: conform(read(name), name) for name in LOAD_ORDER})

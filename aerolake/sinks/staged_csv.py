@@ -1,13 +1,14 @@
 """Headerless staged CSV files for bulk loaders, and reading them back.
 
 NULL is an empty field and an empty string is a quoted empty field; text keeps
-its leading and trailing spaces and inner quotes are doubled. Clocks are written
+its leading and trailing spaces and inner quotes are doubled. Every row is one line:
+a line break in a text is written as backslash n or r, and a backslash is doubled. Clocks are written
 as ``HH:MM:SS`` and dates as ``yyyy-MM-dd``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.clocks import format_clock, parse_clock_text
@@ -30,10 +31,29 @@ _WRITE_OPTIONS = {
 _EMPTY_MARKER = "\u0000"
 
 
+def _one_line(text: Column) -> Column:
+    """Backslashes doubled, then line feeds and carriage returns written as backslash n and r."""
+    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def _original(text: Column) -> Column:
+    """Undo :func:`_one_line`: between doubled backslashes, a single one only stands before n or r."""
+    parts = F.transform(
+        F.split(text, r"\\\\"),
+        lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")),
+    )
+    return F.array_join(parts, "\\")
+
+
 def staged_frame(df: DataFrame, table: str) -> DataFrame:
     """A table's columns in declared order, clocks formatted as text."""
     clocks = CLOCK_COLUMNS.get(table, [])
-    return df.select(*[format_clock(c).alias(c) if c in clocks else F.col(c) for c, _ in TABLE_COLUMNS[table]])
+
+    def staged(name: str, kind: str) -> Column:
+        return format_clock(name) if name in clocks else _one_line(F.col(name)) if kind == "string" else F.col(name)
+
+    return df.select(*[staged(c, t).alias(c) for c, t in TABLE_COLUMNS[table]])
 
 
 def write_staged_table(df: DataFrame, folder: str, table: str) -> int:
@@ -73,7 +93,7 @@ def read_staged_table(spark: SparkSession, folder: str, table: str) -> DataFrame
         if c in clocks:
             out.append(parse_clock_text(F.col(c)).alias(c))
         elif t == "string":
-            out.append(F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(_original(F.col(c))).alias(c))
         else:
             out.append(F.col(c))
     return raw.select(*out)

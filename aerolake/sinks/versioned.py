@@ -12,7 +12,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.session import checkpoint_dir
@@ -68,12 +69,30 @@ def publish_many(
     return [(r[0], r[4]) for r in records]
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A log folder of JSON records, or None if nothing was ever written there. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every committed version: ``version`` (1 for the oldest), ``table_name``, ``path``, ``format``, ``is_current``."""
+    commits = read_log(spark, f"{base.rstrip('/')}/{COMMITS}", _COMMIT_SCHEMA)
+    if commits is None:
+        raise FileNotFoundError(f"nothing was published under {base}")
+    number = F.dense_rank().over(Window.partitionBy("table_name").orderBy("version")).alias("version")
+    latest = F.max("version").over(Window.partitionBy("table_name"))
+    return commits.select(number, "table_name", "path", "format", (F.col("version") == latest).alias("is_current"))
+
+
 def current_version(spark: SparkSession, base: str, table: str) -> dict | None:
     """The newest commit record of ``table``, or None if it was never published."""
-    log = f"{base.rstrip('/')}/{COMMITS}"
-    try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).json(log)
-    except Exception:
+    commits = read_log(spark, f"{base.rstrip('/')}/{COMMITS}", _COMMIT_SCHEMA)
+    if commits is None:
         return None
     latest = commits.where(F.col("table_name") == table).orderBy(F.col("version").desc()).limit(1).collect()
     return latest[0].asDict() if latest else None

@@ -40,15 +40,10 @@ _LOG_SCHEMA = "batch_id bigint, path string, version string"
 
 def accepted_lines(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """Every line accepted so far: the newest stored folder of each batch id."""
-    log_path = f"{base.rstrip('/')}/{_LINES_LOG}"
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).json(log_path)
-        latest = log.groupBy("batch_id").agg(F.max_by("path", "version").alias("path")).collect()
-    except Exception:
-        latest = []
-    paths = [row["path"] for row in latest]
-    if not paths:
+    log = versioned.read_log(spark, f"{base.rstrip('/')}/{_LINES_LOG}", _LOG_SCHEMA)
+    if log is None:
         return spark.createDataFrame([], schema)
+    paths = [row["path"] for row in log.groupBy("batch_id").agg(F.max_by("path", "version").alias("path")).collect()]
     # One scan over every accepted folder, so the plan does not grow with the number of batches.
     return spark.read.schema(schema).parquet(*paths)
 
