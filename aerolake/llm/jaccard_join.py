@@ -168,8 +168,14 @@ def _measure(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                 }
             )
 
-    with_b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    with_both = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    pairs = materialize(pairs, "pairs")
+
+    def texts_of(side: str) -> DataFrame:
+        """Texts of one side of the pairs. If the semi-join shuffles them, the next join finds them in place."""
+        needed = texts.join(pairs.select(F.col(side).alias("doc_id")).distinct(), "doc_id", "left_semi")
+        return needed.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+
+    with_both = pairs.join(texts_of("b"), "b").join(texts_of("a"), "a")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, shared long, united long")
 
 
@@ -251,7 +257,8 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
 
     crowds = regions.groupBy("key").agg(F.ceil(F.count("*") / SMALL_REGION).cast("int").alias("blocks"))
     regions = regions.join(crowds, "key")
-    links = links.union(_joined_in_blocks(regions.where("blocks > 1"), texts, words, percent))
+    large = regions.where("blocks > 1").select("key", "node", "component", "blocks").join(sketches, "node")
+    links = links.union(_joined_in_blocks(large, texts, words, percent))
 
     rest = regions.where("blocks = 1").select("key", "node", "component").join(sketches, "node")
     # Linked sets differ in size by a factor of at most 100 / percent, so by one step of this scale.
@@ -272,37 +279,51 @@ def _joined_in_blocks(regions: DataFrame, texts: DataFrame, words: int, percent:
     """Links in large regions between members of different components.
 
     Members are dealt to blocks, and every two blocks of a region meet in a group of their own. So a group holds
-    ``2 * SMALL_REGION`` members or so however large the region is, and only links leave it.
+    ``2 * SMALL_REGION`` members or so however large the region is, and only links leave it. Groups compare samples
+    first, and only members that resemble another one bring their texts.
     """
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
-    dealt = regions.select("key", "node", "component", block.alias("block"), partner).select(
-        "key", "node", "component", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    dealt = regions.select("key", "node", "component", "size", "sketch", block.alias("block"), partner).select(
+        "key", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "node", "component", "size", "sketch"
     )
-    members = dealt.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+
+    def resembling(group: pa.Table) -> pa.Table:
+        samples = group.column("sketch").combine_chunks()
+        sets = np.split(samples.flatten().to_numpy(), np.cumsum(samples.value_lengths().to_numpy())[:-1])
+        sizes, components = group.column("size").to_numpy(), group.column("component").to_numpy()
+        enough = np.minimum(LINKED_SHARE, np.minimum(sizes[:, None], sizes) * percent // 100)
+        near = (_shared(sets) >= enough) & (components[:, None] != components)
+        return group.drop_columns(["size", "sketch"]).filter(pa.array(near.any(axis=1)))
 
     def link(group: pa.Table) -> pa.Table:
-        nodes = group.column("node").to_numpy()
-        components = group.column("component").to_numpy()
+        nodes, components = group.column("node").to_numpy(), group.column("component").to_numpy()
         sets = [one for part in slices(group.column("text")) for one in shingle_sets(part, words)]
-        sizes = np.array([len(one) for one in sets])
-        owners = np.repeat(np.arange(len(sets)), sizes)
-        _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        column = np.cumsum(times > 1) - 1
-        shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
-        width = int((times > 1).sum())
-        for start in range(0, width, BLOCK_COLUMNS):
-            own = (times[place] > 1) & (column[place] >= start) & (column[place] < start + BLOCK_COLUMNS)
-            has = np.zeros((len(sets), min(BLOCK_COLUMNS, width - start)), dtype=np.float32)
-            has[owners[own], column[place[own]] - start] = 1
-            shared += has @ has.T
-        united = sizes[:, None] + sizes[None, :] - shared
-        a, b = np.nonzero((100 * shared >= percent * united) & (components[:, None] < components[None, :]))
+        sizes, shared = np.array([len(one) for one in sets]), _shared(sets)
+        united = sizes[:, None] + sizes - shared
+        a, b = np.nonzero((100 * shared >= percent * united) & (components[:, None] < components))
         return pa.table({"a": nodes[a], "b": nodes[b]})
 
+    near = dealt.groupBy("key", "low", "high").applyInArrow(resembling, "key long, low int, high int, node long, component long")
+    members = materialize(near, "resembling").join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
     return members.groupBy("key", "low", "high").applyInArrow(link, "a long, b long")
 
 
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of values that each two of the sets share."""
+    owners = np.repeat(np.arange(len(sets)), [len(one) for one in sets])
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1
+    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    width = int((times > 1).sum())
+    for start in range(0, width, BLOCK_COLUMNS):
+        own = (times[place] > 1) & (column[place] >= start) & (column[place] < start + BLOCK_COLUMNS)
+        has = np.zeros((len(sets), min(BLOCK_COLUMNS, width - start)), dtype=np.float32)
+        has[owners[own], column[place[own]] - start] = 1
+        shared += has @ has.T
+    return shared
+
+
 def _linked(measured: DataFrame, percent: int) -> DataFrame:
     return measured.where(F.col("shared") * 100 >= F.col("united") * percent).select("a", "b")
 
