@@ -19,8 +19,9 @@ from aerolake.plans.model import Model, build_for, stored_model
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.schema import LOAD_ORDER, conform
 from aerolake.sinks import catalog, staged_csv, versioned
+from aerolake.sources.csv_files import read_csv_contents
 from aerolake.sources.feeds import read_feed
-from aerolake.sources.ontime import ontime_ingest
+from aerolake.sources.ontime import ONTIME_COLUMNS, ontime_ingest
 from aerolake.sources.weather import weather_ingest
 
 
@@ -32,6 +33,11 @@ def run_ontime_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ontime_ingest(read_feed(spark, source_dir, "ontime_reports"))
 
 
+def run_csv_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed lines of on-time CSV files as delivered, whatever the order of their columns."""
+    return read_csv_contents(read_feed(spark, source_dir, "feed_files"), ONTIME_COLUMNS)
+
+
 def run_weather_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both weather files stacked, dates parsed, station names cleaned."""
     return weather_ingest(read_feed(spark, source_dir, "station_weather"))

@@ -1,9 +1,12 @@
 """File sources: headed CSV groups, windows-1252 text and zip members."""
 
+import os
 import zipfile
 
 from aerolake.sources.archive import read_zip_csv
-from aerolake.sources.csv_files import read_csv_feed
+import pytest
+
+from aerolake.sources.csv_files import read_csv_contents, read_csv_feed
 from aerolake.sources.inventory import read_fleet_inventory
 from aerolake.sources.ontime import ontime_ingest
 
@@ -29,6 +32,35 @@ def test_reordered_headers_bind_by_name(spark, scratch):
     ]
 
 
+def test_files_of_one_name_are_numbered_apart(spark, scratch):
+    for folder in ("a", "b"):
+        os.makedirs(f"{scratch}/{folder}")
+        _write(f"{scratch}/{folder}/ONTIME_REPORTING_01.csv", "MONTH,DAY_OF_MONTH,OP_UNIQUE_CARRIER,DEP_TIME\n1,2,DL,1\n1,3,AA,2\n")
+    rows = read_csv_feed(spark, f"{scratch}/*/*.csv", COLUMNS)
+    assert sorted(r.line_no for r in rows.collect()) == [1, 1, 2, 2]
+
+
+def test_files_held_in_a_table(spark):
+    # Made-up files: another column order with quoted remarks and CR LF, a header only, repeated lines.
+    remarks = 'dep_time,"NOTE",op_unique_carrier,month,day_of_month\r\n0905,"late, ""very""",DL,1.00,2\r\n,"","a ""b"", c",1,3\r\n'
+    plain = "MONTH,DAY_OF_MONTH,OP_UNIQUE_CARRIER,DEP_TIME\n"
+    files = [(1, "x.csv", remarks), (2, "x.csv", plain), (3, "x.csv", plain + '1,2,"",7\n1,2,"",7')]
+    table = spark.createDataFrame(files, "file_id long, file_name string, content string")
+    assert sorted(tuple(r) for r in read_csv_contents(table, COLUMNS).collect()) == [
+        (1, "x.csv", 1, 1, 2, "DL", 905.0),
+        (1, "x.csv", 2, 1, 3, 'a "b", c', None),
+        (3, "x.csv", 1, 1, 2, None, 7.0),
+        (3, "x.csv", 2, 1, 2, None, 7.0),
+    ]
+
+
+@pytest.mark.parametrize("content", ["MONTH,DAY_OF_MONTH,DEP_TIME\n", ""])
+def test_a_file_without_a_column_fails_even_without_lines(spark, content):
+    table = spark.createDataFrame([(1, "x.csv", content)], "file_id long, file_name string, content string")
+    with pytest.raises(Exception, match="lacks required columns: .*op_unique_carrier"):
+        read_csv_contents(table, COLUMNS).collect()
+
+
 def test_year_comes_from_the_file_name(spark):
     rows = [("ONTIME_REPORTING_12.csv", 1), ("ONTIME_REPORTING_2020_01.csv", 1)]
     from aerolake.sources.ontime import ONTIME_COLUMNS
@@ -75,8 +107,6 @@ def test_inferred_scan_and_catalog_scan(spark, scratch):
 
 
 def test_ingest_fails_without_a_required_column(spark):
-    import pytest
-
     from aerolake.sources.weather import weather_ingest
 
     lines = spark.createDataFrame([("airport_weather_2019.csv", 1, "S1", "X AIRPORT", "2019-01-01")],
