@@ -21,7 +21,9 @@ Links are exact: candidates are compared on their whole shingle sets.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.components import connected_components
 from aerolake.llm.words import Texts, distinct, mix, ngram_hashes, slices, words_of
-from aerolake.session import materialize
+from aerolake.session import checkpoint_dir, materialize
 
 BLOCK = 1 << 22  # shingles counted together when looking for common ones
 COMMON = 1 << 20  # a shingle is common above this share of all shingles, so at most so many are
@@ -168,14 +170,10 @@ def _measure(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                 }
             )
 
-    pairs = materialize(pairs, "pairs")
-
     def texts_of(side: str) -> DataFrame:
-        """Texts of one side of the pairs. If the semi-join shuffles them, the next join finds them in place."""
-        needed = texts.join(pairs.select(F.col(side).alias("doc_id")).distinct(), "doc_id", "left_semi")
-        return needed.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+        return texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
 
-    with_both = pairs.join(texts_of("b"), "b").join(texts_of("a"), "a")
+    with_both = materialize(pairs, "pairs").join(texts_of("b"), "b").join(texts_of("a"), "a")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, shared long, united long")
 
 
@@ -200,7 +198,10 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
         .agg(F.min("doc_id").alias("node"), F.first("share").alias("share"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")),
         "shingle-classes",
     )
-    near = materialize(_links(classes, texts, words, percent), "links")
+    regions = _regions(classes)
+    samples = classes.select("node", "size", "sketch")
+    with _in_place(texts, "doc_id", regions) as placed_texts, _in_place(samples, "node", regions) as placed_samples:
+        near = materialize(_links(regions, placed_samples, placed_texts, words, percent), "links")
     grouped = connected_components(near)
     named = classes.select(*content, "node").join(grouped, "node", "left").select(
         *content, F.coalesce("component", "node").alias("component_id")
@@ -212,16 +213,36 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     )
 
 
-def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between classes that connect every two classes which a chain of links joins."""
-    reach = 1 - percent / 100
-    sketches = classes.select("node", "size", "sketch")
+def _regions(classes: DataFrame) -> DataFrame:
+    """Each class in the regions of its keys; regions of one class are left out."""
     regions = classes.select(F.explode("keys").alias("key"), "node", "size", "share")
     crowded = regions.groupBy("key").count().where("count > 1").select("key")
-    regions = materialize(regions.join(crowded, "key"), "regions")
-    involved = regions.select(F.col("node").alias("doc_id")).distinct()
-    texts = materialize(texts.join(involved, "doc_id", "left_semi"), "region-texts")
+    return materialize(regions.join(crowded, "key"), "regions")
+
 
+@contextmanager
+def _in_place(rows: DataFrame, key: str, regions: DataFrame) -> Iterator[DataFrame]:
+    """Rows of the classes in regions, as a table bucketed by ``key``.
+
+    Every round joins texts and samples by document. On a bucketed table only the pairs move to them. The table's
+    files lie in the checkpoint folder; its catalog entry lasts as long as the context.
+    """
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    involved = regions.select(F.col("node").alias(key)).distinct()
+    name = f"regions_by_{key}_{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/aerolake-tables/{name}"
+    needed = rows.repartition(buckets, key).join(involved, key, "left_semi")
+    needed.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _links(regions: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between classes that connect every two classes which a chain of links joins."""
+    reach = 1 - percent / 100
     links = texts.sparkSession.createDataFrame([], "a long, b long")
     for turn in range(PIVOT_ROUNDS):
         # First the member with the most common shingles, which resembles most copies; then any, so that the
