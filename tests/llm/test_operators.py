@@ -1,5 +1,6 @@
 """Corpus operators against brute force, hand-worked results and odd rows. All texts are made up for the tests."""
 
+import math
 import random
 import re
 import zlib
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aerolake.llm import jaccard_join, source_mix
+from aerolake.llm import jaccard_join, loss_difference, source_mix
 from aerolake.llm.decontaminate import SPAN, find_contamination
 from aerolake.llm.loss_difference import score_loss_difference
 from aerolake.llm.preferences import format_preferences
@@ -153,6 +154,33 @@ def test_text_rules_and_losses_prefer_trusted_texts(spark):
     assert max(losses[i] for i in range(20)) < min(losses[i] for i in range(30, 40))
 
 
+def brute_losses(texts, target):
+    """Mean loss per word of each text under word-pair counts of ``target`` and of all texts."""
+    vocabulary, models = {w for t in texts for w in t.split()}, []
+    for side in (target, texts):
+        pairs = Counter(p for t in side for p in zip(["", *t.split()], t.split()))
+        single = Counter(w for t in side for w in ["", *t.split()])
+        models.append((pairs, single, single.total() + len(vocabulary) + 1))
+
+    def loss(text, pairs, single, total):
+        steps = list(zip(["", *text.split()], text.split()))
+        return -sum(math.log((pairs[s] + 20 * (single[s[1]] + 1) / total) / (single[s[0]] + 20)) for s in steps) / len(steps)
+
+    return [tuple(loss(text, *model) for model in models) for text in texts]
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 23, 3000])
+def test_losses_count_every_word(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(loss_difference, "BLOCK_BYTES", block_bytes)
+    # 3,000 words that occur once each, besides frequent ones.
+    texts = [prose(k, 40) + " " + " ".join(f"rare{k}x{i}" for i in range(50)) for k in range(60)]
+    texts += [prose(0, 40) + " rare1x1", prose(0, 40) + " rare50x1"]
+    got = {r["doc_id"]: r for r in score_loss_difference(documents(spark, texts), documents(spark, texts[:20])).collect()}
+    for i, (target, background) in enumerate(brute_losses(texts, texts[:20])):
+        assert (got[i]["target_loss"], got[i]["background_loss"]) == pytest.approx((target, background), abs=1e-6)
+    assert got[60]["difference"] < got[61]["difference"]
+
+
 def test_quality_votes_on_held_out_texts(spark):
     clean = [prose(k, 60) for k in range(60)]
     noisy = [re.sub(" ", "!! ", prose(100 + k, 60)).upper() for k in range(20)]
