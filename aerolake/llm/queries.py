@@ -59,13 +59,12 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TOXIC_FROM = 0.7
-TRUSTED_TEXTS = 10_000  # texts labelled as good that stand for the wanted kind
 
 
 def trusted_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """A sample of the documents labelled as good, ``TRUSTED_TEXTS`` at most."""
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id", F.col("quality").alias("label"))
-    return labelled_sample(_table(spark, folder, "documents"), good, TRUSTED_TEXTS)
+    """All documents labelled as good."""
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return _table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left_semi")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +79,7 @@ def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def domain_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-entropy of every text under a model of good texts and one of all texts."""
-    return score_loss_difference(_table(spark, folder, "documents"), trusted_texts(spark, folder))
+    return score_loss_difference(_table(spark, folder, "documents"), _table(spark, folder, "labels").where("quality = 1"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aerolake.llm import jaccard_join, loss_difference, source_mix
+from aerolake.llm import jaccard_join, loss_difference, queries, source_mix
 from aerolake.llm.decontaminate import SPAN, find_contamination
 from aerolake.llm.loss_difference import score_loss_difference
 from aerolake.llm.preferences import format_preferences
@@ -154,6 +154,14 @@ def test_text_rules_and_losses_prefer_trusted_texts(spark):
     assert max(losses[i] for i in range(20)) < min(losses[i] for i in range(30, 40))
 
 
+def test_every_good_text_is_trusted(spark, tmp_path):
+    ids = spark.range(12_000).withColumnRenamed("id", "doc_id")
+    ids.withColumn("text", F.lit("a b")).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = ids.withColumn("quality", F.when(F.col("doc_id") < 11_000, 1).otherwise(0))
+    labels.union(labels.limit(5)).write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.trusted_texts(spark, str(tmp_path)).count() == 11_000
+
+
 def brute_losses(texts, target):
     """Mean loss per word of each text under word-pair counts of ``target`` and of all texts."""
     vocabulary, models = {w for t in texts for w in t.split()}, []
