@@ -177,12 +177,13 @@ def _measure(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, shared long, united long")
 
 
-def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80, count_links: bool = False) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more on ``words``-word shingles.
 
     Takes ``doc_id`` (integer) and ``text``; other columns are ignored. Returns one row
     per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    doc_id reachable over links, its own without any).
+    doc_id reachable over links, its own without any). With ``count_links`` also ``n_links``, the number of other
+    documents that the document is linked to; for this, all members of a group are compared with each other.
 
     Texts are lower-cased (A-Z) and split at ASCII white space. A text of fewer
     words is one shingle. A null, empty or blank text has no shingle and no link. A row
@@ -201,18 +202,55 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     regions = _regions(classes)
     samples = classes.select("node", "size", "sketch")
     with _in_place(texts, "doc_id", regions) as placed_texts, _in_place(samples, "node", regions) as placed_samples:
-        near = materialize(_links(regions, placed_samples, placed_texts, words, percent), "links")
-    grouped = connected_components(near)
-    named = classes.select(*content, "node").join(grouped, "node", "left").select(
-        *content, F.coalesce("component", "node").alias("component_id")
-    )
+        grouped = connected_components(materialize(_links(regions, placed_samples, placed_texts, words, percent), "links"))
+        named = classes.select(*content, "node").join(grouped, "node", "left")
+        if count_links:
+            copies = sets.where("doc_id is not null and size > 0").groupBy(*content).agg(F.countDistinct("doc_id").alias("copies"))
+            named = materialize(named.join(copies, content), "named-classes")
+            linked = materialize(_link_counts(named.where("component is not null"), placed_texts, words, percent), "link-counts")
+            named = named.join(linked, "node", "left").withColumn("n_links", F.coalesce("linked", F.lit(0)) + F.col("copies") - 1)
+    counted = [F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links")] if count_links else []
+    named = named.withColumn("component_id", F.coalesce("component", "node")).select(*content, "component_id", *["n_links"] * count_links)
     return sets.join(named, content, "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+        *counted,
     )
 
 
+def _link_counts(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per class ``node`` the number of documents in ``linked`` classes.
+
+    All links lie within components. Members of a large one are dealt to blocks, and every two blocks meet in a group of
+    their own. Groups return counts, not links, whose number grows with the square of a component.
+    """
+    members = classes.groupBy("node").agg(F.first("component").alias("component"), F.max("copies").alias("copies"))
+    crowds = members.groupBy("component").agg(F.ceil(F.count("*") / SMALL_REGION).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
+    dealt = members.join(crowds, "component").select("component", "node", "copies", block.alias("block"), partner)
+    dealt = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}).drop("partner")
+
+    def count(group: pa.Table) -> pa.Table:
+        sets = [one for part in slices(group.column("text").combine_chunks()) for one in shingle_sets(part, words)]
+        sizes, shared = np.array([len(one) for one in sets]), _shared(sets)
+        a, b = np.nonzero((shared > 0) & (100 * shared >= percent * (sizes[:, None] + sizes - shared)))
+        nodes, first, place = np.unique(group.column("node").to_numpy(), return_index=True, return_inverse=True)
+        # A document with several texts is linked once.
+        linked = np.zeros((len(nodes), len(nodes)), dtype=bool)
+        linked[place[a], place[b]] = True
+        np.fill_diagonal(linked, False)
+        blocks, copies = group.column("block").to_numpy()[first], group.column("copies").to_numpy()[first]
+        if group.column("low")[0] != group.column("high")[0]:
+            linked &= blocks[:, None] != blocks
+        return pa.table({"node": nodes, "linked": linked @ copies})
+
+    with_texts = dealt.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+    counts = with_texts.groupBy("component", "low", "high").applyInArrow(count, "node long, linked long")
+    return counts.groupBy("node").agg(F.sum("linked").alias("linked"))
+
+
 def _regions(classes: DataFrame) -> DataFrame:
     """Each class in the regions of its keys; regions of one class are left out."""
     regions = classes.select(F.explode("keys").alias("key"), "node", "size", "share")

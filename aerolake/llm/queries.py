@@ -28,8 +28,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of 5-word shingles and the smallest doc_id among its near duplicates."""
-    return jaccard_components(_table(spark, folder, "documents"))
+    """Each document's number of 5-word shingles, the smallest doc_id of its group and its number of near duplicates."""
+    return jaccard_components(_table(spark, folder, "documents"), count_links=True)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

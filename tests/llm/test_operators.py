@@ -51,13 +51,14 @@ def brute_components(texts):
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
-    label = list(range(len(texts)))
-    for _ in texts:
+    label, links = list(range(len(texts))), [0] * len(texts)
+    for turn, _ in enumerate(texts):
         for a in range(len(texts)):
             for b in range(len(texts)):
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
-    return {i: (len(s), label[i]) for i, s in enumerate(sets)}
+                    links[a] += turn == 0 and a != b
+    return {i: (len(s), label[i], links[i]) for i, s in enumerate(sets)}
 
 
 @pytest.mark.parametrize("small_region", [200, 3])
@@ -73,8 +74,8 @@ def test_jaccard_components_match_brute_force(spark, monkeypatch, small_region):
             texts.append(" ".join(changed))
     shared = prose(99, 25)
     texts += [shared + " " + prose(200 + k, 10 + k) for k in range(8)] + ["", None, "a b", "A  b", "a b c"]
-    got = jaccard_join.jaccard_components(documents(spark, texts)).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_components(texts)
+    got = jaccard_join.jaccard_components(documents(spark, texts), count_links=True).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in got} == brute_components(texts)
 
 
 def test_source_targets_fill_small_sources_first(spark):
@@ -249,6 +250,7 @@ def test_preferences_share_a_prompt_and_mask_answers(spark):
 
 OPERATORS = {
     "jaccard": lambda d: jaccard_join.jaccard_components(d),
+    "jaccard links": lambda d: jaccard_join.jaccard_components(d, count_links=True),
     "mix": lambda d: source_mix.mix_sources(d),
     "shards": lambda d: shard_documents(d, 4),
     "rules": lambda d: judge_texts(d, d),
