@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.decontaminate import find_contamination
+from aerolake.llm.exact_copies import find_exact_copies
 from aerolake.llm.jaccard_join import jaccard_components
 from aerolake.llm.labelled import held_out, labelled_sample
 from aerolake.llm.loss_difference import score_loss_difference
@@ -102,3 +103,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text; the newest, the one with the largest doc_id, stays."""
+    return find_exact_copies(_table(spark, folder, "documents"), keep_largest=True)
