@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,25 @@ def _checked_clock(name: str) -> Column:
     return F.when(hhmm_to_minutes(name).isNull() & F.col(name).isNull(), None).otherwise(F.col(name)).alias(name)
 
 
-def numbered_flights(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """On-time lines of known carriers, with DATE, AIRCRAFT_ID and a gap-free 0-based ID.
+def flight_order() -> list[Column]:
+    """Flights are numbered by date, aircraft, raw departure clock (nulls last) and source position."""
+    return [
+        F.col("DATE").asc(),
+        F.col("AIRCRAFT_ID").asc(),
+        F.col("DEP_TIME").asc_nulls_last(),
+        F.col("file_name").asc(),
+        F.col("line_no").asc(),
+    ]
+
+
+def keyed_lines(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """On-time lines of known carriers, with DATE and AIRCRAFT_ID. Lines whose carrier code has no airline are dropped.
 
-    Lines whose carrier code has no airline are dropped. Rows are numbered by
-    DATE, AIRCRAFT_ID, the raw DEP_TIME (nulls last), then source order. Measures
-    are stored rounded, so filters on them reach the scan; clocks stay raw HHMM
-    numbers, and :func:`flight_table` converts them by either rule.
+    Measures are stored rounded, so filters on them reach the scan; clocks stay raw HHMM numbers, and
+    :func:`flight_table` converts them by either rule.
     """
     known = aircraft.where(F.col("UNIQUE_CARRIER").isNotNull()).select("AIRCRAFT_ID", "CODE", "FL_NUM")
-    lines = ontime.join(
+    return ontime.join(
         known,
         (ontime["OP_UNIQUE_CARRIER"] == known["CODE"]) & ontime["OP_CARRIER_FL_NUM"].eqNullSafe(known["FL_NUM"]),
         "inner",
@@ -43,18 +54,15 @@ def numbered_flights(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
         *[_checked_clock(c) for c in CLOCKS],
         *[round_half_up_int(F.col(c)).alias(c) for c in ROUNDED_MEASURES],
     )
-    order = [
-        F.col("DATE").asc(),
-        F.col("AIRCRAFT_ID").asc(),
-        F.col("DEP_TIME").asc_nulls_last(),
-        F.col("file_name").asc(),
-        F.col("line_no").asc(),
-    ]
-    return sequence_id(lines, order, "ID", start=0)
 
 
-def flight_table(numbered: DataFrame, keep_midnight_hour: bool = False) -> DataFrame:
-    """Typed flight rows: clocks converted to minutes since midnight."""
+def numbered_flights(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """The lines of :func:`keyed_lines` with a gap-free 0-based ID in :func:`flight_order`."""
+    return sequence_id(keyed_lines(ontime, aircraft), flight_order(), "ID", start=0)
+
+
+def flight_table(numbered: DataFrame, keep_midnight_hour: bool = False, also: Sequence[str] = ()) -> DataFrame:
+    """Typed flight rows: clocks converted to minutes since midnight. ``also`` names further columns to keep."""
     return conform(
         numbered.select(
             "ID",
@@ -64,8 +72,10 @@ def flight_table(numbered: DataFrame, keep_midnight_hour: bool = False) -> DataF
             "ORIGIN_AIRPORT_ID",
             "DEST_AIRPORT_ID",
             "AIRCRAFT_ID",
+            *also,
         ),
         "flight",
+        also,
     )
 
 

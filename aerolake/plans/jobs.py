@@ -18,7 +18,7 @@ from aerolake.plans.flights import flight_clocks_keep_midnight, flight_table
 from aerolake.plans.model import Model, build_for, stored_model
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.schema import LOAD_ORDER, conform
-from aerolake.sinks import catalog, staged_csv, versioned
+from aerolake.sinks import catalog, snapshots, staged_csv, versioned
 from aerolake.sources.csv_files import read_csv_contents
 from aerolake.sources.feeds import read_feed
 from aerolake.sources.ontime import ONTIME_COLUMNS, ontime_ingest
@@ -121,12 +121,12 @@ def publish_model(
 ) -> DataFrame:
     """Build the scoped model and publish its six tables, parents first.
 
-    Returns table_name, write_order and rows written. Each table is a new
-    committed version, so a rerun after a stop replaces every table whole.
+    Returns table_name, write_order and rows. All tables switch to the new version at once; days of flights and
+    tables that did not change since the last version keep their files.
     """
     model = build_for(spark, source_dir, airline_ids, year).model
     base = output_dir or versioned.output_base(spark, "model")
-    written = versioned.publish_many(model.tables(), base, fmt)
+    written = snapshots.publish(model.tables(), base, fmt)
     counts = [(table, order, rows) for order, (table, rows) in enumerate(written, start=1)]
     return spark.createDataFrame(counts, "table_name string, write_order int, rows bigint")
 
@@ -135,7 +135,7 @@ def run_etl_normalize_model(spark: SparkSession, source_dir: str, output_dir: st
     """The transform entry point: publish the six scoped tables, return the published flight table."""
     base = output_dir or versioned.output_base(spark, "model")
     publish_model(spark, source_dir, base)
-    return versioned.read_published(spark, base, "flight")
+    return snapshots.read_table(spark, base, "flight")
 
 
 def run_publish_versioned(
@@ -152,9 +152,11 @@ def run_publish_versioned(
     base = output_dir or f"{versioned.output_base(spark, 'versions')}/{versioned.new_version()}"
     for year in years:
         publish_model(spark, source_dir, base, airline_ids=airline_ids, year=year)
+    versions = snapshots.history(spark, base)
     found = [
-        (v["version"], v["table_name"], spark.read.format(v["format"]).load(v["path"]).count(), v["is_current"])
-        for v in versioned.versions(spark, base).collect()
+        (number, table, snapshots.read_table(spark, base, table, version).count(), version == versions[-1])
+        for number, version in enumerate(versions, start=1)
+        for table in LOAD_ORDER
     ]
     return spark.createDataFrame(found, "version int, table_name string, rows bigint, is_current boolean")
 
@@ -357,7 +359,7 @@ def run_stored_model_reports(
     base = output_dir or versioned.output_base(spark, "stored-model")
     if source_dir:
         publish_model(spark, source_dir, base)
-    return summaries.all_reports(stored_model(lambda table: versioned.read_published(spark, base, table)), **parameters)
+    return summaries.all_reports(stored_model(lambda table: snapshots.read_table(spark, base, table)), **parameters)
 
 
 def run_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

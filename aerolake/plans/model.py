@@ -66,6 +66,7 @@ class Model:
     ``places`` (airport with its city and state) and ``carriers`` (aircraft with
     its airline name) are derived from the tables; when a build materializes
     them, the planner sees their real size and broadcasts them if small.
+    ``sums`` holds flights already summed for the reports, by report name, where a load keeps them.
     """
 
     location: DataFrame
@@ -76,6 +77,7 @@ class Model:
     weather: DataFrame
     places: DataFrame | None = None
     carriers: DataFrame | None = None
+    sums: dict[str, DataFrame] | None = None
 
     def airport_places(self) -> DataFrame:
         """AIRPORT_ID, AIRPORT_NAME, CITY, STATE of airports with a location (inner join)."""

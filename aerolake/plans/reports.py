@@ -11,6 +11,8 @@ weather rows, which gives exactly the row counts of the plain join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,40 @@ def late_arrival() -> Column:
     return F.col("CRS_ARR_TIME") < F.col("ARR_TIME")
 
 
+# The keys that each report's flights are summed by.
+SUM_KEYS = {
+    "knock_on_delays": ["AIRCRAFT_ID", "DEST_AIRPORT_ID"],
+    "avg_departure_delay": ["AIRCRAFT_ID", "ORIGIN_AIRPORT_ID"],
+    "fog_cancellations": ["ORIGIN_AIRPORT_ID", "DATE"],
+    "arrival_delays_by_city": ["DEST_AIRPORT_ID"],
+    "fog_arrival_delay": ["DEST_AIRPORT_ID", "DATE", "AIRCRAFT_ID"],
+    "snow_delays": ["DEST_AIRPORT_ID", "DATE"],
+}
+
+
+def flight_sums(flight: DataFrame, report: str, also: Sequence[str] = ()) -> DataFrame:
+    """The flights that a report is about, summed by its keys: how many (``n``) and their minutes of delay (``s``).
+
+    ``also`` names further keys.
+    """
+    late_either = F.coalesce(late_departure(), F.lit(False)) | F.coalesce(late_arrival(), F.lit(False))
+    departure, arrival = clock_diff("DEP_TIME", "CRS_DEP_TIME"), clock_diff("ARR_TIME", "CRS_ARR_TIME")
+    condition, delay = {
+        "knock_on_delays": (late_departure() & late_arrival(), arrival),
+        "avg_departure_delay": (late_departure(), departure),
+        "fog_cancellations": (F.col("CANCELLED") == 1, F.lit(0)),
+        "arrival_delays_by_city": (late_arrival(), arrival),
+        "fog_arrival_delay": (late_departure() & late_arrival(), arrival),
+        "snow_delays": (late_either, F.lit(0)),
+    }[report]
+    return flight.where(condition).groupBy(*also, *SUM_KEYS[report]).agg(F.sum(delay).alias("s"), F.count(F.lit(1)).alias("n"))
+
+
+def _sums(model: Model, report: str) -> DataFrame:
+    """A report's summed flights: those that the model keeps, or else sums over its flight table."""
+    return model.sums[report] if model.sums is not None else flight_sums(model.flight, report)
+
+
 def _carrier_names(model: Model) -> DataFrame:
     """AIRCRAFT_ID to the airline name, through aircraft and airline (inner joins)."""
     return model.carrier_names()
@@ -47,11 +83,7 @@ def _airport_names(model: Model, key: str) -> DataFrame:
 
 def knock_on_delays(model: Model) -> DataFrame:
     """Flights late at both ends, counted per destination airport name and airline name."""
-    per_key = (
-        model.flight.where(late_departure() & late_arrival())
-        .groupBy("AIRCRAFT_ID", "DEST_AIRPORT_ID")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_key = _sums(model, "knock_on_delays")
     joined = per_key.join(_carrier_names(model), "AIRCRAFT_ID").join(
         _airport_names(model, "DEST_AIRPORT_ID"), "DEST_AIRPORT_ID"
     )
@@ -72,11 +104,7 @@ def avg_departure_delay(model: Model) -> DataFrame:
 
     Aircraft and airline are joined only to drop flights without a match.
     """
-    per_key = (
-        model.flight.where(late_departure())
-        .groupBy("AIRCRAFT_ID", "ORIGIN_AIRPORT_ID")
-        .agg(F.sum(clock_diff("DEP_TIME", "CRS_DEP_TIME")).alias("s"), F.count(F.lit(1)).alias("n"))
-    )
+    per_key = _sums(model, "avg_departure_delay")
     joined = per_key.join(_carrier_names(model).select("AIRCRAFT_ID"), "AIRCRAFT_ID").join(
         _airport_names(model, "ORIGIN_AIRPORT_ID"), "ORIGIN_AIRPORT_ID"
     )
@@ -103,11 +131,7 @@ def fog_cancellations(model: Model, year: int = REPORT_YEAR) -> DataFrame:
     A cancellation counts once per origin weather row of its day and drops out
     without one.
     """
-    per_day = (
-        model.flight.where((F.col("CANCELLED") == 1) & year_range("DATE", year))
-        .groupBy("ORIGIN_AIRPORT_ID", "DATE")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_day = _sums(model, "fog_cancellations").where(year_range("DATE", year))
     joined = per_day.join(_weather_per_day(model, "ORIGIN_AIRPORT_ID"), ["ORIGIN_AIRPORT_ID", "DATE"]).join(
         _airport_names(model, "ORIGIN_AIRPORT_ID"), "ORIGIN_AIRPORT_ID"
     )
@@ -126,9 +150,7 @@ def fog_cancellations(model: Model, year: int = REPORT_YEAR) -> DataFrame:
 
 def arrival_delays_by_city(model: Model, more_than: int = ARRIVAL_CITY_THRESHOLD) -> DataFrame:
     """Late arrivals per destination city and state, keeping counts above ``more_than``."""
-    per_airport = (
-        model.flight.where(late_arrival()).groupBy("DEST_AIRPORT_ID").agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_airport = _sums(model, "arrival_delays_by_city")
     places = model.airport_places().select(F.col("AIRPORT_ID").alias("DEST_AIRPORT_ID"), "CITY", "STATE")
     return (
         per_airport.join(places, "DEST_AIRPORT_ID")
@@ -145,11 +167,7 @@ def fog_arrival_delay(model: Model, more_than: int = FOG_DELAY_THRESHOLD) -> Dat
     Per destination airport name and airline name; a flight counts once per fog
     row of its destination and date. Only rounded means above ``more_than`` stay.
     """
-    per_key = (
-        model.flight.where(late_departure() & late_arrival())
-        .groupBy("DEST_AIRPORT_ID", "DATE", "AIRCRAFT_ID")
-        .agg(F.sum(clock_diff("ARR_TIME", "CRS_ARR_TIME")).alias("s"), F.count(F.lit(1)).alias("n"))
-    )
+    per_key = _sums(model, "fog_arrival_delay")
     fog = model.weather.where(F.col("WT01") == 1).groupBy(
         F.col("AIRPORT_ID").alias("DEST_AIRPORT_ID"), "DATE"
     ).agg(F.count(F.lit(1)).alias("w"))
@@ -172,8 +190,7 @@ def snow_delays(model: Model, snow_above: int = SNOW_THRESHOLD) -> DataFrame:
     Heavy snow is the stored (rounded) SNOW above ``snow_above``, null read as 0;
     a flight counts once per such weather row.
     """
-    late_either = F.coalesce(late_departure(), F.lit(False)) | F.coalesce(late_arrival(), F.lit(False))
-    per_day = model.flight.where(late_either).groupBy("DEST_AIRPORT_ID", "DATE").agg(F.count(F.lit(1)).alias("n"))
+    per_day = _sums(model, "snow_delays")
     snow = model.weather.where(F.coalesce(F.col("SNOW"), F.lit(0)) > snow_above).groupBy(
         F.col("AIRPORT_ID").alias("DEST_AIRPORT_ID"), "DATE"
     ).agg(F.count(F.lit(1)).alias("w"))

@@ -132,8 +132,8 @@ def ddl(table: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in TABLE_COLUMNS[table])
 
 
-def conform(df, table: str):
-    """Select a table's columns by name in declared order, cast to the declared types."""
+def conform(df, table: str, also=()):
+    """Select a table's columns by name in declared order, cast to the declared types, and then the columns ``also``."""
     from pyspark.sql import functions as F
 
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in TABLE_COLUMNS[table]])
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in TABLE_COLUMNS[table]], *also)

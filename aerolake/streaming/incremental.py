@@ -1,16 +1,10 @@
-"""Incremental loads: keep the published tables equal to a full rebuild over the input seen so far.
-
-Arriving input is read with a Structured Streaming file source. Each
-micro-batch is first stored as a new folder of accepted lines and recorded in
-a lines log keyed by the batch id; a replayed batch (after a stop between the
-write and the stream's own commit) writes a new folder whose record supersedes
-the old one, so no line is ever counted twice. The tables are then rebuilt
-over every accepted line and published together under one commit record, so
-readers switch from the previous state to the new one at once; the weather
-table keeps its committed version while the scoped airports stay the same. Ids are
-renumbered by the rebuild: a late line can move every later id, so an
-in-place update would rewrite the same rows anyway. The stream's checkpoint
-records which files were applied, so a restart resumes after the last one.
+"""Incremental loads: keep published tables equal to a full rebuild over the input seen so far.
+
+On-time files arrive whole and are put into the stored model one by one (:mod:`aerolake.plans.file_loads`).
+
+Weather lines arrive in batches. Each is stored as a new folder and recorded in a log keyed by the batch id; a batch that
+comes again after a stop writes a new folder whose record supersedes the old one, so no line is counted twice. The weather
+table is then built over all accepted lines. The streams' checkpoints record what was applied.
 """
 
 from __future__ import annotations
@@ -20,14 +14,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans.model import Feeds, LookupDimensions, build_unscoped, model_build, scope_model
+from aerolake.plans.file_loads import Scope, load_files, load_files_into_reports, report_model, stored_reports
+from aerolake.plans.model import model_build
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.plans.weather import build_weather
-from aerolake.schema import LOAD_ORDER
-from aerolake.sinks import versioned
+from aerolake.sinks import snapshots, versioned
 from aerolake.sources.feeds import read_feed
-from aerolake.sources.ontime import ONTIME_COLUMNS, ontime_ingest
+from aerolake.sources.ontime import ONTIME_COLUMNS
 from aerolake.sources.weather import WEATHER_MEASURES, weather_ingest
+from aerolake.streaming.arrivals import follow_arrivals
 
 ONTIME_FEED_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{c} {t}" for c, t in ONTIME_COLUMNS)
 WEATHER_FEED_SCHEMA = "file_name string, line_no bigint, STATION string, NAME string, DATE string, " + ", ".join(
@@ -58,15 +53,6 @@ def _accept_batch(batch: DataFrame, batch_id: int, base: str) -> None:
     )
 
 
-def _same_as_published(spark: SparkSession, base: str, table: str, df: DataFrame) -> bool:
-    """Whether ``df`` holds exactly the rows of the committed version of ``table`` (copies counted)."""
-    record = versioned.current_version(spark, base, table)
-    if record is None:
-        return False
-    stored = spark.read.format(record["format"]).load(record["path"]).select(*df.columns)
-    return df.exceptAll(stored).isEmpty() and stored.exceptAll(df).isEmpty()
-
-
 def _run_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -95,46 +81,42 @@ def ontime_incremental_load(
     checkpoint_location: str,
     airline_ids: Sequence[int] = DEFAULT_AIRLINE_IDS,
     year: int = DEFAULT_YEAR,
-    files_per_batch: int = 1,
 ) -> DataFrame:
-    """Apply on-time files as they land; after each, publish the six tables rebuilt over all files seen.
+    """Apply on-time files as they arrive; after each, the published six tables equal a full build over all files seen.
 
-    ``landing_dir`` receives one file per on-time report file, in name order;
-    the weather, airport and carrier feeds are read whole from ``feeds_dir``.
-    Returns the published flight table once every landed file is applied.
+    ``landing_dir`` receives whole files (see :mod:`aerolake.streaming.arrivals`); one that arrives again replaces its
+    earlier delivery. The weather, airport and carrier feeds are read from ``feeds_dir``. A file rewrites only the days
+    it touches. Returns the published flight table once every arrived file is applied.
     """
-
-    lookup_feeds = Feeds(
-        ontime=spark.createDataFrame([], ONTIME_FEED_SCHEMA),
-        weather_lines=weather_ingest(read_feed(spark, feeds_dir, "station_weather")),
-        airport_list=read_feed(spark, feeds_dir, "airport_list"),
-        airport_coords=read_feed(spark, feeds_dir, "airport_coords"),
-        carrier_codes=read_feed(spark, feeds_dir, "carrier_codes"),
+    scope = Scope.read(spark, feeds_dir, airline_ids, year)
+    follow_arrivals(
+        spark, landing_dir, ONTIME_FEED_SCHEMA, checkpoint_location, lambda rows, name: load_files(rows, [name], output_dir, scope)
     )
-    lookups = LookupDimensions.build(lookup_feeds, write_once=True)
+    return snapshots.read_table(spark, output_dir, "flight")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _accept_batch(batch, batch_id, output_dir)
-        lines = accepted_lines(spark, output_dir, ONTIME_FEED_SCHEMA)
-        feeds = Feeds(
-            ontime=ontime_ingest(lines),
-            weather_lines=lookup_feeds.weather_lines,
-            airport_list=lookup_feeds.airport_list,
-            airport_coords=lookup_feeds.airport_coords,
-            carrier_codes=lookup_feeds.carrier_codes,
-        )
-        scoped = scope_model(build_unscoped(feeds, lookups), airline_ids, year)
-        changed = dict(scoped)
-        # Weather depends only on its lines and the scoped airports, so it is renumbered only when the
-        # airports change; otherwise its committed version stays current.
-        if versioned.current_version(spark, output_dir, "weather") is None or not _same_as_published(
-            spark, output_dir, "airport", scoped["airport"]
-        ):
-            changed["weather"] = build_weather(feeds.weather_lines, scoped["airport"])
-        versioned.publish_many({name: changed[name] for name in LOAD_ORDER if name in changed}, output_dir)
-
-    _run_stream(spark, landing_dir, ONTIME_FEED_SCHEMA, checkpoint_location, apply, files_per_batch)
-    return versioned.read_published(spark, output_dir, "flight")
+
+def incremental_reports(
+    spark: SparkSession,
+    landing_dir: str,
+    feeds_dir: str,
+    output_dir: str,
+    checkpoint_location: str,
+    airline_ids: Sequence[int] = DEFAULT_AIRLINE_IDS,
+    year: int = DEFAULT_YEAR,
+    **parameters: int,
+) -> DataFrame:
+    """Keep the seven reports current as on-time files arrive, from sums of each file's flights.
+
+    Takes files in name order. Returns the stored reports, as :func:`aerolake.plans.summaries.all_reports` has them.
+    """
+    scope = Scope.read(spark, feeds_dir, airline_ids, year)
+    model = report_model(scope)
+
+    def apply(rows: DataFrame, name: str) -> None:
+        load_files_into_reports(rows, [name], output_dir, scope, model, **parameters)
+
+    follow_arrivals(spark, landing_dir, ONTIME_FEED_SCHEMA, checkpoint_location, apply)
+    return stored_reports(spark, output_dir)
 
 
 def weather_incremental_load(
