@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from aerolake.plans.model import Feeds, LookupDimensions, Model
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.plans.weather import build_weather
 from aerolake.schema import conform, ddl
-from aerolake.session import materialize
+from aerolake.session import materialize, together
 from aerolake.sinks import snapshots
 from aerolake.sinks.snapshots import NO_DATE, Part
 from aerolake.sources.feeds import read_feed
@@ -82,10 +82,13 @@ def _file(part: Part) -> str:
 
 def _replace(before: Sequence[Part], table: str, names: Sequence[str], rows: DataFrame, base: str, part: Column) -> list[Part]:
     """The parts of a table by file, with those of the named files made anew. Parts that hold the same rows stay."""
-    known = {p.part: p for p in _of(before, table)}
-    fresh = snapshots.write_parts(rows, base, table, part)
-    same = [known[p.part] if p.part in known and p._replace(path=known[p.part].path) == known[p.part] else p for p in fresh]
-    return [p for p in known.values() if _file(p) not in names] + same
+    others = [p for p in _of(before, table) if _file(p) not in names]
+    return others + snapshots.settle(before, snapshots.write_parts(rows, base, table, part))
+
+
+def _whole(before: Sequence[Part], table: str, rows: DataFrame, base: str) -> list[Part]:
+    """A small table made anew, or the stored one if it holds the same rows."""
+    return snapshots.settle(before, snapshots.write_parts(rows, base, table))
 
 
 def _aircraft(
@@ -129,19 +132,17 @@ def load_files(lines: DataFrame, names: Sequence[str], base: str, scope: Scope)
     if _moved_ids(spark, before, keys):
         changed = {p.part.split("~")[1] for p in stored} | changed
 
-    flights = [p for p in _of(before, "flight") if p.part not in changed] + _number_days(spark, stored, changed, keys, base, scope)
-    next_id, placed = 0, []
-    for day in sorted(flights, key=_in_day_order):
-        placed.append(day._replace(first_id=next_id))
+    numbered, tables, state = together(
+        lambda: _number_days(spark, stored, changed, keys, base, scope),
+        lambda: _dimensions(spark, before, names, arrived, keys, base, scope),
+        lambda: _whole(before, "aircraft_keys", keys, base),
+    )
+    next_id, flights = 0, []
+    for day in sorted([p for p in _of(before, "flight") if p.part not in changed] + numbered, key=_in_day_order):
+        flights.append(day._replace(first_id=next_id))
         next_id += day.ids
-    placed = placed or [Part("flight", NO_DATE, None, "parquet", 0, "", 0, 0)]
-
-    covered = scope.covers(keyed_lines(arrived, keys), keys)
-    airports = covered.select("file_name", F.explode(F.array("ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID")).alias("AIRPORT_ID")).distinct()
-    used = _replace(before, "airports_in_use", names, airports, base, F.col("file_name"))
-    dimensions = _dimensions(spark, before, used, keys, base, scope)
-    state = snapshots.changed_parts(keys, base, "aircraft_keys", before)
-    snapshots.commit(spark, base, [*stored, *first_seen, *used, *state, *placed, *dimensions])
+    flights = flights or [Part("flight", NO_DATE, None, "parquet", 0, "", 0, 0)]
+    snapshots.commit(spark, base, [*stored, *first_seen, *state, *flights, *tables])
 
 
 def _number_days(spark: SparkSession, stored: Sequence[Part], days: set[str], keys: DataFrame, base: str, scope: Scope) -> list[Part]:
@@ -154,22 +155,28 @@ def _number_days(spark: SparkSession, stored: Sequence[Part], days: set[str], ke
     return [covered.get(day, none._replace(part=day))._replace(ids=ids) for day, (_, ids) in taken.items()]
 
 
-def _dimensions(spark: SparkSession, before: Sequence[Part], used: Sequence[Part], keys: DataFrame, base: str, scope: Scope) -> list[Part]:
-    """The other five tables of the model. Weather is numbered again only if the airports changed."""
-    listed = list(scope.airline_ids)
+def _dimensions(
+    spark: SparkSession, before: Sequence[Part], names: Sequence[str], arrived: DataFrame, keys: DataFrame, base: str, scope: Scope
+) -> list[Part]:
+    """The airports in use by file, and the model's other five tables. Weather is numbered again only if airports changed."""
+    covered = scope.covers(keyed_lines(arrived, keys), keys)
+    airports = covered.select("file_name", F.explode(F.array("ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID")).alias("AIRPORT_ID")).distinct()
+    used = _replace(before, "airports_in_use", names, airports, base, F.col("file_name"))
     in_use = snapshots.read_parts(spark, used, "file_name string, AIRPORT_ID int").select("AIRPORT_ID").distinct()
     airport = materialize(scope.lookups.airport.join(in_use, "AIRPORT_ID", "left_semi"), "airport")
+    listed = list(scope.airline_ids)
     tables = {
         "location": scope.lookups.location.join(airport, "LOCATION_ID", "left_semi"),
         "airport": airport,
         "airline": scope.lookups.airline.where(F.col("AIRLINE_ID").isin(listed)),
         "aircraft": conform(keys, "aircraft").where(F.col("AIRLINE_ID").isin(listed)),
     }
-    parts = [p for name, rows in tables.items() for p in snapshots.changed_parts(conform(rows, name), base, name, before)]
+    written = together(*[partial(_whole, before, name, conform(rows, name), base) for name, rows in tables.items()])
+    parts = [part for found in written for part in found]
     weather = _of(before, "weather")
     if not weather or _of(parts, "airport") != _of(before, "airport"):
-        weather = snapshots.changed_parts(build_weather(scope.weather_lines, airport), base, "weather", before)
-    return parts + weather
+        weather = _whole(before, "weather", build_weather(scope.weather_lines, airport), base)
+    return used + parts + weather
 
 
 def report_model(scope: Scope) -> Model:
@@ -224,8 +231,11 @@ def load_files_into_reports(lines: DataFrame, names: Sequence[str], base: str, s
     covered = scope.covers(keyed_lines(typed, keys), keys).join(keys.select("AIRCRAFT_ID", "AIRLINE_ID"), "AIRCRAFT_ID")
     place = {"ID": F.lit(0), "number": F.col("AIRCRAFT_ID"), "raw_departure": F.col("DEP_TIME"), "AIRCRAFT_ID": F.col("AIRLINE_ID")}
     flights = materialize(flight_table(covered.withColumns(place), also=PLACE), "covered")
-    summed = _replace(before, "sums", names, _sums_by_file(flights), base, named)
-    delayed = _replace(before, "delayed", names, _most_delayed(flights, names, model, parameters.get("k", reports.TOP_K)), base, named)
+    k = parameters.get("k", reports.TOP_K)
+    summed, delayed = together(
+        lambda: _replace(before, "sums", names, _sums_by_file(flights), base, named),
+        lambda: _replace(before, "delayed", names, _most_delayed(flights, names, model, k), base, named),
+    )
 
     every = snapshots.read_parts(spark, summed, SUMS)
     # A few rows of each file, numbered as they are in the flight table.
@@ -233,7 +243,7 @@ def load_files_into_reports(lines: DataFrame, names: Sequence[str], base: str, s
     ranked = snapshots.read_parts(spark, delayed, DELAYED).withColumn("ID", F.row_number().over(order))
     by_report = {name: every.where(F.col("report") == name) for name in reports.SUM_KEYS}
     current = Model(**{**vars(model), "flight": ranked, "sums": by_report})
-    rows = snapshots.changed_parts(summaries.all_reports(current, scope.year, **parameters), base, "reports", before)
+    rows = _whole(before, "reports", summaries.all_reports(current, scope.year, **parameters), base)
     snapshots.commit(spark, base, [*first_seen, *summed, *delayed, *rows])
 
 

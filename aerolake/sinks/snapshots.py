@@ -98,6 +98,12 @@ def write_parts(df: DataFrame, base: str, table: str, part: Column | None = None
     return [Part(table, name, f"{root}/part={name}", fmt, rows, digest) for name, (rows, digest) in found.items()]
 
 
+def settle(before: Iterable[Part], fresh: Iterable[Part]) -> list[Part]:
+    """``fresh``, with parts of ``before`` in place of new ones that hold the same rows."""
+    known = {(p.table_name, p.part): p for p in before}
+    return [old if (old := known.get(p[:2])) and p._replace(path=old.path) == old else p for p in fresh]
+
+
 def read_parts(spark: SparkSession, parts: Sequence[Part], schema: str) -> DataFrame:
     """Rows of the given parts of one table as stored."""
     stored = [part for part in parts if part.path]
