@@ -8,6 +8,7 @@ take an output folder, defaulting to :func:`aerolake.sinks.versioned.output_base
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from aerolake.plans.model import Model, build_for, stored_model
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.schema import LOAD_ORDER, conform
 from aerolake.sinks import catalog, snapshots, staged_csv, versioned
+from aerolake.sources import archive
 from aerolake.sources.csv_files import read_csv_contents
 from aerolake.sources.feeds import read_feed
 from aerolake.sources.ontime import ONTIME_COLUMNS, ontime_ingest
@@ -38,6 +40,14 @@ def run_csv_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_csv_contents(read_feed(spark, source_dir, "feed_files"), ONTIME_COLUMNS)
 
 
+def run_zip_feed_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the five feed tables that delivered zip archives hold; returns the on-time lines."""
+    base = output_dir or f"{versioned.output_base(spark, 'unpacked')}/{versioned.new_version()}"
+    feeds = archive.read_unpacked(archive.unpack_archives(read_feed(spark, source_dir, "feed_archives")))
+    archive.write_feeds({feed: lines.withColumnRenamed("file_id", "archive_id") for feed, lines in feeds.items()}, base)
+    return read_feed(spark, base, "ontime_reports")
+
+
 def run_weather_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both weather files stacked, dates parsed, station names cleaned."""
     return weather_ingest(read_feed(spark, source_dir, "station_weather"))
@@ -138,6 +148,23 @@ def run_etl_normalize_model(spark: SparkSession, source_dir: str, output_dir: st
     return snapshots.read_table(spark, base, "flight")
 
 
+def _build_delivered(spark: SparkSession, feeds: dict[str, DataFrame], output_dir: str | None) -> DataFrame:
+    base = output_dir or f"{versioned.output_base(spark, 'delivered')}/{versioned.new_version()}"
+    archive.write_feeds({feed: archive.as_one_delivery(lines) for feed, lines in feeds.items()}, f"{base}/feeds")
+    return run_etl_normalize_model(spark, f"{base}/feeds", f"{base}/model")
+
+
+def run_csv_model_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and publish the model from all delivered zip archives together; returns the published flight table."""
+    files = archive.unpack_archives(read_feed(spark, source_dir, "feed_archives"))
+    return _build_delivered(spark, archive.read_unpacked(files), output_dir)
+
+
+def run_csv_folder_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same from plain CSV files of the five feeds; ``source_dir`` may be a pattern that names several folders."""
+    return _build_delivered(spark, archive.read_folders(spark, source_dir), output_dir)
+
+
 def run_publish_versioned(
     spark: SparkSession,
     source_dir: str,
@@ -319,19 +346,27 @@ def run_load_staged_tables(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def run_publish_catalog(
-    spark: SparkSession, source_dir: str, database: str = "flights", output_dir: str | None = None
+    spark: SparkSession, source_dir: str, database: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """The load entry point: upsert the scoped tables into catalog tables, parents first."""
-    model = _model(spark, source_dir)
+    """The load entry point: upsert the scoped tables into catalog tables, parents first, and audit them.
+
+    Without a name, each source folder has a database of its own, so loads of different sources never mix.
+    """
+    database = database or f"flights_{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
     base = output_dir or versioned.output_base(spark, f"catalog_{database}")
-    loaded = catalog.publish_catalog(model.tables(), database, base)
+    loaded = catalog.publish_catalog(_model(spark, source_dir).tables(), database, base)
     stored = stored_model(lambda table: catalog.table_scan(spark, database, table))
     versioned.publish(integrity.integrity_audit(stored), base, "integrity_audit")
     return loaded
 
 
-def run_catalog_list(spark: SparkSession, source_dir: str, database: str = "flights_listed") -> DataFrame:
-    """The model's tables that the catalog holds after a load, parents first."""
+def _fresh_database() -> str:
+    return f"flights_{versioned.new_version().replace('-', '_')}"
+
+
+def run_catalog_list(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """The model's tables that the catalog holds after a load, parents first. Loads a new database unless one is named."""
+    database = database or _fresh_database()
     run_publish_catalog(spark, source_dir, database)
     held = {row["tableName"].lower() for row in catalog.list_tables(spark, database).collect()}
     found = enumerate([table for table in LOAD_ORDER if table in held], start=1)
@@ -339,11 +374,12 @@ def run_catalog_list(spark: SparkSession, source_dir: str, database: str = "flig
 
 
 def run_catalog_table_scan(
-    spark: SparkSession, source_dir: str, table_name: str = "flight", database: str = "flights_scanned"
+    spark: SparkSession, source_dir: str, table_name: str = "flight", database: str | None = None
 ) -> DataFrame:
-    """A whole stored table of the loaded model, read from the catalog by its name."""
+    """A whole stored table of the loaded model, read from the catalog by its name. Loads a new database unless one is named."""
     if table_name.lower() not in LOAD_ORDER:
         raise ValueError(f"{table_name} is no table of the model; choose one of {', '.join(LOAD_ORDER)}")
+    database = database or _fresh_database()
     run_publish_catalog(spark, source_dir, database)
     return catalog.table_scan(spark, database, table_name.lower())
 

@@ -1,12 +1,6 @@
-"""Feeds delivered as CSV members of zip archives, read as a distributed job.
-
-The CSV reader cannot open zip members, and reading a whole archive as one
-binary row would put it in a single task's memory. Instead a small DataFrame
-of archive paths is expanded on the executors into (archive, member) rows,
-one member is assigned to each task, and each task streams its member through
-a chunked CSV parser, yielding Arrow batches. A member cannot be split, so the
-member count bounds the parallelism. Archives must sit on a path that every
-executor can open.
+"""Deliveries of raw feeds: CSV files in zip archives or in plain folders, read as the five feed tables.
+
+A task only unpacks archives into the texts of their members. Splitting, typing and numbering lines is left to Spark.
 """
 
 from __future__ import annotations
@@ -16,126 +10,108 @@ import re
 import zipfile
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CHUNK_ROWS = 100_000
+from aerolake.session import materialize
+from aerolake.sources.csv_files import list_files, read_csv_contents, read_csv_lines
+from aerolake.sources.feeds import FEED_TABLES
+from aerolake.sources.ontime import ONTIME_COLUMNS
+from aerolake.sources.weather import WEATHER_MEASURES
+
+ONTIME_FILE = r"ONTIME_REPORTING_.*"
+# Files that every delivery must hold, and the feed that each belongs to.
+NAMED_FILES = {
+    "airport_weather_2019.csv": "station_weather",
+    "airport_weather_2020.csv": "station_weather",
+    "airports_list.csv": "airport_list",
+    "AIRPORT_COORDINATES.csv": "airport_coords",
+    "CARRIER_DECODE.csv": "carrier_codes",
+}
+NAME = [("ORIGIN_AIRPORT_ID", "int"), ("DISPLAY_AIRPORT_NAME", "string")]
+FEED_COLUMNS = {
+    "ontime_reports": list(ONTIME_COLUMNS),
+    "station_weather": [("STATION", "string"), ("NAME", "string"), ("DATE", "string"), *[(m, "double") for m in WEATHER_MEASURES]],
+    "airport_list": [*NAME, ("ORIGIN_CITY_NAME", "string"), ("NAME", "string")],
+    "airport_coords": [*NAME, ("LATITUDE", "double"), ("LONGITUDE", "double")],
+    "carrier_codes": [("AIRLINE_ID", "int"), ("UNIQUE_CARRIER", "string"), ("UNIQUE_CARRIER_NAME", "string")],
+}
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def feed_pattern(feed: str) -> str:
+    """Names of a feed's files."""
+    return ONTIME_FILE if feed == "ontime_reports" else "|".join(re.escape(n) for n, f in NAMED_FILES.items() if f == feed)
 
 
-def archive_members(spark: SparkSession, archives: Sequence[str], member_pattern: str) -> DataFrame:
-    """(archive, member) for every member whose name matches ``member_pattern`` from its start."""
-    pattern = member_pattern
+def _check_complete(delivery: object, names: Sequence[str]) -> None:
+    missing = sorted(set(NAMED_FILES) - set(names))
+    if missing:
+        raise ValueError(f"delivery {delivery} lacks the files {', '.join(missing)}")
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rx = re.compile(pattern)
-        for pdf in batches:
-            rows = []
-            for archive in pdf["archive"]:
-                with zipfile.ZipFile(_local(archive)) as zf:
-                    rows += [(archive, name) for name in zf.namelist() if rx.match(name)]
-            yield pd.DataFrame(rows, columns=["archive", "member"])
 
-    paths = spark.createDataFrame([(a,) for a in archives], "archive string")
-    return paths.repartition(max(1, len(archives))).mapInPandas(expand, "archive string, member string")
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """The feeds' files in zip archives: ``archive_id`` and ``content`` in; ``file_id`` (the archive's), ``file_name``, ``content`` out.
 
+    Other members are left out. An archive that lacks one of the named files fails the job.
+    """
+    wanted = re.compile("|".join([ONTIME_FILE, *map(re.escape, NAMED_FILES)]))
 
-def read_zip_csv(
-    spark: SparkSession,
-    archives: Sequence[str],
-    member_pattern: str,
-    columns: Sequence[tuple[str, str]],
-    encoding: str = "utf-8",
-    num_tasks: int | None = None,
-) -> DataFrame:
-    """Typed rows of every matching CSV member, with ``file_name`` (the member) and 1-based ``line_no``.
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive_id, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
+                    _check_complete(archive_id, archive.namelist())
+                    for name in filter(wanted.fullmatch, archive.namelist()):
+                        text = archive.read(name).decode("utf-8")
+                        yield pa.record_batch([pa.array([v]) for v in (archive_id, name, text)], names=["file_id", "file_name", "content"])
 
-    Columns are chosen by header name, case-insensitively; a member lacking one
-    fails the job. Values are parsed as text in the task and cast by Spark.
-    """
-    names = [c for c, _ in columns]
-    text_schema = "file_name string, line_no bigint, " + ", ".join(f"`{c}` string" for c in names)
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for archive, member in zip(pdf["archive"], pdf["member"]):
-                with zipfile.ZipFile(_local(archive)) as zf, zf.open(member) as raw:
-                    stream = io.TextIOWrapper(raw, encoding=encoding, newline="")
-                    line = 0
-                    for chunk in pd.read_csv(stream, dtype=str, keep_default_na=False, na_values=[""], chunksize=CHUNK_ROWS):
-                        by_lower = {c.lower(): c for c in chunk.columns}
-                        missing = [c for c in names if c.lower() not in by_lower]
-                        if missing:
-                            raise ValueError(f"{member} lacks required columns {missing}")
-                        out = pd.DataFrame({c: chunk[by_lower[c.lower()]] for c in names})
-                        out.insert(0, "line_no", range(line + 1, line + 1 + len(chunk)))
-                        out.insert(0, "file_name", member)
-                        line += len(chunk)
-                        yield out.astype(object).where(out.notna(), None)
-
-    members = archive_members(spark, archives, member_pattern)
-    tasks = num_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    text = members.repartition(tasks, "member").mapInPandas(parse, text_schema)
-    typed = []
-    for c, t in columns:
-        if t in ("int", "bigint", "smallint"):
-            typed.append(F.col(f"`{c}`").cast("double").cast(t).alias(c))
-        else:
-            typed.append(F.col(f"`{c}`").cast(t).alias(c))
-    return text.select("file_name", "line_no", *typed)
-
-
-# Member names of each raw feed inside the delivered archive, and the feed table each becomes.
-ARCHIVE_FEEDS = {
-    "ontime_reports": r"ONTIME_REPORTING_.*\.csv",
-    "station_weather": r"airport_weather_.*\.csv",
-    "airport_list": r"airports_list\.csv",
-    "airport_coords": r"AIRPORT_COORDINATES\.csv",
-    "carrier_codes": r"CARRIER_DECODE\.csv",
-}
+    ids = archives.selectExpr("cast(archive_id as long) archive_id", "content").repartition("archive_id")
+    return materialize(ids.mapInArrow(unpack, "file_id long, file_name string, content string"), "csv-files")
 
 
-def feed_columns() -> dict[str, list[tuple[str, str]]]:
-    """The columns each feed table keeps, with their types."""
-    from aerolake.sources.ontime import ONTIME_COLUMNS
-    from aerolake.sources.weather import WEATHER_MEASURES
+def read_unpacked(files: DataFrame) -> dict[str, DataFrame]:
+    """Each feed's typed lines, with ``file_id``, ``file_name`` and ``line_no`` within the file."""
+    spread = files.repartition("file_id", "file_name")
+    return {
+        feed: read_csv_contents(spread.where(F.col("file_name").rlike(f"^({feed_pattern(feed)})$")), FEED_COLUMNS[feed])
+        for feed in FEED_TABLES
+    }
+
 
+def read_folders(spark: SparkSession, paths: Sequence[str] | str) -> dict[str, DataFrame]:
+    """The same from plain CSV files; ``file_id`` is the folder that holds the file. Every folder must be complete."""
+    folders: dict[str, list[str]] = {}
+    for path in list_files(spark, paths):
+        folder, name = path.rsplit("/", 1)
+        folders.setdefault(folder, []).append(name)
+    for folder, names in folders.items():
+        _check_complete(folder, names)
+    folder = F.regexp_replace("path", "/[^/]*$", "")
     return {
-        "ontime_reports": list(ONTIME_COLUMNS),
-        "station_weather": [("STATION", "string"), ("NAME", "string"), ("DATE", "string")]
-        + [(m, "double") for m in WEATHER_MEASURES],
-        "airport_list": [
-            ("ORIGIN_AIRPORT_ID", "int"),
-            ("DISPLAY_AIRPORT_NAME", "string"),
-            ("ORIGIN_CITY_NAME", "string"),
-            ("NAME", "string"),
-        ],
-        "airport_coords": [
-            ("ORIGIN_AIRPORT_ID", "int"),
-            ("DISPLAY_AIRPORT_NAME", "string"),
-            ("LATITUDE", "double"),
-            ("LONGITUDE", "double"),
-        ],
-        "carrier_codes": [("AIRLINE_ID", "int"), ("UNIQUE_CARRIER", "string"), ("UNIQUE_CARRIER_NAME", "string")],
+        feed: read_csv_lines(spark, paths, FEED_COLUMNS[feed], f"({feed_pattern(feed)})$").withColumn("file_id", folder).drop("path")
+        for feed in FEED_TABLES
     }
 
 
-def ingest_archive(spark: SparkSession, archives: Sequence[str], out_dir: str) -> DataFrame:
-    """Read the five raw feeds out of zip archives and write them as feed tables under ``out_dir``.
+def as_one_delivery(lines: DataFrame) -> DataFrame:
+    """Files of one name as one file: lines of later deliveries (by ``file_id``) are numbered on from the earlier ones."""
+    sizes = lines.groupBy("file_name", "file_id").agg(F.max("line_no").alias("size"))
+    earlier = Window.partitionBy("file_name").orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("file_name", "file_id", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    numbered = lines.join(starts, ["file_name", "file_id"]).withColumn("line_no", F.col("line_no") + F.col("start"))
+    return numbered.drop("start", "file_id")
 
-    Each becomes ``out_dir/<table>.parquet`` with ``file_name`` and ``line_no``;
-    the single-file reference feeds keep only ``line_no``. Returns table_name and rows.
-    """
-    counts = []
-    for table, pattern in ARCHIVE_FEEDS.items():
-        rows = read_zip_csv(spark, archives, pattern, feed_columns()[table])
-        if table not in ("ontime_reports", "station_weather"):
-            rows = rows.drop("file_name")
-        path = f"{out_dir.rstrip('/')}/{table}.parquet"
-        rows.write.mode("errorifexists").parquet(path)
-        counts.append((table, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+def write_feeds(feeds: dict[str, DataFrame], out_dir: str) -> None:
+    """Write each feed as ``out_dir/<feed>.parquet``."""
+    for feed, lines in feeds.items():
+        lines.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{feed}.parquet")
+
+
+def read_archives(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """Zip files as rows of ``archive_id``, in the order of their paths, and ``content``."""
+    found = spark.read.format("binaryFile").load(paths)
+    numbers = Window.orderBy("path")
+    order = found.select("path").withColumn("archive_id", F.row_number().over(numbers))
+    return found.join(order, "path").select("archive_id", "content")

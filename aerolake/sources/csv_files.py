@@ -87,7 +87,18 @@ def read_csv_feed(
     name_pattern: str | None = None,
     encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Typed feed rows from headed CSV files, with ``file_name`` and ``line_no``.
+    """Typed feed rows from headed CSV files, with ``file_name`` and ``line_no``: :func:`read_csv_lines` without paths."""
+    return read_csv_lines(spark, paths, columns, name_pattern, encoding).drop("path")
+
+
+def read_csv_lines(
+    spark: SparkSession,
+    paths: Sequence[str] | str,
+    columns: Sequence[tuple[str, str]],
+    name_pattern: str | None = None,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Typed feed rows from headed CSV files, with ``path``, ``file_name`` and ``line_no``.
 
     ``columns`` lists the (name, type) pairs to keep; names match headers
     case-insensitively and a file lacking one fails the job. ``line_no`` counts
@@ -109,7 +120,7 @@ def read_csv_feed(
     heads = numbered.groupBy("path").agg(F.min(F.struct("position", "line")).alias("head"))
     heads = heads.select("path", F.col("head.position").alias("first"), _places(F.col("head.line"), columns).alias("places"))
     split = numbered.join(heads, "path").where("position > first").withColumn("fields", _fields(F.col("line")))
-    return split.select("file_name", (F.col("position") - F.col("first")).alias("line_no"), *_typed("fields", "places", columns))
+    return split.select("path", "file_name", (F.col("position") - F.col("first")).alias("line_no"), *_typed("fields", "places", columns))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

@@ -1,11 +1,18 @@
-"""A zip of raw CSV feeds goes in; the same model comes out as from the feed tables."""
+"""Raw CSV feeds go in, zipped or plain; the same model comes out as from the feed tables."""
 
 import csv
 import io
 import zipfile
+from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from aerolake.plans import jobs
 from aerolake.plans.model import model_build
-from aerolake.sources.archive import ingest_archive
+from aerolake.sinks import snapshots
+from aerolake.sources.archive import NAMED_FILES, read_archives
+from aerolake.sources.feeds import read_feed
 from tests import feed_fixture as fx
 
 
@@ -36,12 +43,49 @@ def _archive(path):
     return path
 
 
-def test_zip_to_model(spark, tmp_path):
-    archive = _archive(str(tmp_path / "raw_data.zip"))
-    counts = dict(tuple(r) for r in ingest_archive(spark, [archive], str(tmp_path / "feeds")).collect())
+@pytest.fixture(scope="module")
+def delivered(spark, tmp_path_factory):
+    """A folder with the zipped feeds as a table of archives, twice, and as plain files."""
+    folder = tmp_path_factory.mktemp("delivered")
+    zipped = _archive(str(folder / "raw_data.zip"))
+    read_archives(spark, zipped).write.parquet(str(folder / "one" / "feed_archives.parquet"))
+    twice = read_archives(spark, zipped).withColumn("archive_id", F.explode(F.array(F.lit(9), F.lit(10))))
+    twice.write.parquet(str(folder / "two" / "feed_archives.parquet"))
+    for number in ("1", "2"):
+        with zipfile.ZipFile(zipped) as archive:
+            archive.extractall(folder / "plain" / number)
+    return folder
+
+
+def _rows(df):
+    return Counter(map(tuple, df.collect()))
+
+
+def test_zipped_feeds_become_feed_tables_and_the_model(spark, delivered, tmp_path):
+    ontime = jobs.run_zip_feed_ingest(spark, str(delivered / "one"), str(tmp_path / "feeds"))
+    assert ontime.columns[:3] == ["archive_id", "file_name", "line_no"]
+    counts = {feed: read_feed(spark, str(tmp_path / "feeds"), feed).count() for feed in ("ontime_reports", "station_weather", "airport_list", "airport_coords", "carrier_codes")}
     assert counts == {"ontime_reports": 12, "station_weather": 6, "airport_list": 5, "airport_coords": 8, "carrier_codes": 4}
-    from_zip = model_build(spark, str(tmp_path / "feeds"), reuse=False)[2]
+    jobs.run_csv_model_build(spark, str(delivered / "one"), str(tmp_path / "built"))
     from_tables = model_build(spark, fx.write_fixture(spark, str(tmp_path / "tables")), reuse=False)[2]
     for name, table in from_tables.tables().items():
-        zipped = getattr(from_zip, name)
-        assert zipped.exceptAll(table).count() == 0 and table.exceptAll(zipped).count() == 0, name
+        assert _rows(snapshots.read_table(spark, str(tmp_path / "built" / "model"), name)) == _rows(table), name
+
+
+def test_several_deliveries_make_one_model_zipped_or_plain(spark, delivered, tmp_path):
+    zipped = jobs.run_csv_model_build(spark, str(delivered / "two"), str(tmp_path / "zipped"))
+    plain = jobs.run_csv_folder_build(spark, str(delivered / "plain" / "*"), str(tmp_path / "plain"))
+    assert zipped.count() == 18 and _rows(zipped) == _rows(plain)
+    lines = read_feed(spark, str(tmp_path / "zipped" / "feeds"), "airport_coords")
+    assert sorted(r["line_no"] for r in lines.collect()) == list(range(1, 17))
+
+
+def test_incomplete_deliveries_fail(spark, delivered, tmp_path):
+    with zipfile.ZipFile(tmp_path / "short.zip", "w") as archive:
+        for name in list(NAMED_FILES)[1:]:
+            archive.writestr(name, "X\n1\n")
+    read_archives(spark, str(tmp_path / "short.zip")).write.parquet(str(tmp_path / "feed_archives.parquet"))
+    with pytest.raises(Exception, match="lacks the files airport_weather_2019.csv"):
+        jobs.run_csv_model_build(spark, str(tmp_path), str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="lacks the files"):
+        jobs.run_csv_folder_build(spark, str(delivered / "*.zip"), str(tmp_path / "out"))

@@ -104,6 +104,17 @@ def test_catalog_load_writes_the_audit_and_lists_tables(spark, feeds, scratch):
     assert any("DEST_AIRPORT_ID" in str(row) for row in audit.collect())
 
 
+def test_catalog_scans_return_the_rows_of_their_own_feeds(spark, feeds, scratch):
+    fewer = with_changed(spark, feeds, f"{scratch}/fewer", "ontime_reports", lambda t: t.where("line_no < 5"))
+    for source, expected in ((feeds, 9), (fewer, 3), (feeds, 9)):
+        assert jobs.run_catalog_table_scan(spark, source).count() == expected
+    assert [tuple(r) for r in jobs.run_catalog_list(spark, fewer).collect()] == [
+        (1, "location"), (2, "airport"), (3, "airline"), (4, "aircraft"), (5, "flight"), (6, "weather")
+    ]
+    with pytest.raises(ValueError, match="no table of the model"):
+        jobs.run_catalog_table_scan(spark, feeds, "passengers")
+
+
 def test_every_line_is_accounted_for(spark, feeds):
     counted = jobs.run_load_reconciliation(spark, feeds).collect()
     assert sum(r["lines"] for r in counted) == spark.read.parquet(f"{feeds}/ontime_reports.parquet").count()

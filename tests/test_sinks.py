@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from aerolake.schema import TABLE_COLUMNS
+import pytest
+
+from aerolake.schema import TABLE_COLUMNS, ddl
 from aerolake.sinks import catalog, staged_csv, versioned
 
 
@@ -51,15 +53,46 @@ def test_catalog_upsert_is_repeatable(spark, scratch):
     database = "aerolake_test_catalog"
     catalog.catalog_create(spark, database, base)
     assert "location" in [r.tableName for r in catalog.list_tables(spark, database).collect()]
-    rows = _location(spark, [(1, "A", " X"), (2, "B", " Y")])
-    assert catalog.upsert_table(spark, database, base, "location", rows) == 2
-    assert catalog.upsert_table(spark, database, base, "location", rows) == 2
-    changed = _location(spark, [(2, "B2", " Y"), (3, "C", " Z")])
-    assert catalog.upsert_table(spark, database, base, "location", changed) == 3
+
+    def load(rows):
+        return [tuple(r) for r in catalog.publish_catalog({"location": _location(spark, rows)}, database, base).collect()]
+
+    rows = [(1, "A", " X"), (2, "B", " Y")]
+    assert load(rows) == [("location", 2)]
+    assert load(rows) == [("location", 2)]
+    assert load([(2, "B2", " Y"), (3, "C", " Z")]) == [("location", 3)]
     stored = sorted(tuple(r) for r in spark.table(f"{database}.location").collect())
     assert stored == [(1, "A", " X"), (2, "B2", " Y"), (3, "C", " Z")]
 
 
+def test_catalog_load_that_stops_halfway_shows_no_table(spark, scratch, monkeypatch):
+    base, database = f"{scratch}/catalog", "aerolake_test_halfway"
+    airline = ddl("airline")
+    first = {"location": _location(spark, [(1, "A", " X")]), "airline": spark.createDataFrame([(7, "QA", "Old")], airline)}
+    second = {"location": _location(spark, [(1, "B", " Y")]), "airline": spark.createDataFrame([(7, "QA", "New")], airline)}
+    catalog.publish_catalog(first, database, base)
+    write = catalog.write_load
+
+    def stop_at_airline(spark, database, table, incoming, load):
+        if table == "airline":
+            raise RuntimeError("stopped")
+        write(spark, database, table, incoming, load)
+
+    def names():
+        return spark.table(f"{database}.location").first()["CITY"], spark.table(f"{database}.airline").first()["UNIQUE_CARRIER_NAME"]
+
+    monkeypatch.setattr(catalog, "write_load", stop_at_airline)
+    with pytest.raises(RuntimeError):
+        catalog.publish_catalog(second, database, base)
+    assert names() == ("A", "Old")
+    monkeypatch.undo()
+    catalog.publish_catalog(second, database, base)
+    assert names() == ("B", "New")
+    # A view reads the files of its own load only.
+    plan = spark.table(f"{database}.location")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(load" in plan and "Subquery" not in plan
+
+
 def test_publish_many_commits_tables_together(spark, scratch):
     base = f"{scratch}/together"
     a = _location(spark, [(1, "A", " X")])

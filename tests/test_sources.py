@@ -3,7 +3,7 @@
 import os
 import zipfile
 
-from aerolake.sources.archive import read_zip_csv
+from aerolake.sources.archive import NAMED_FILES, read_archives, unpack_archives
 import pytest
 
 from aerolake.sources.csv_files import read_csv_contents, read_csv_feed
@@ -84,8 +84,12 @@ def test_zip_members(spark, scratch):
     with zipfile.ZipFile(archive, "w") as zf:
         zf.writestr("ONTIME_REPORTING_01.csv", "MONTH,DAY_OF_MONTH,OP_UNIQUE_CARRIER,DEP_TIME\n1,1,DL,900\n1,2,AA,\n")
         zf.writestr("ONTIME_REPORTING_02.csv", "OP_UNIQUE_CARRIER,MONTH,DAY_OF_MONTH,DEP_TIME\nZZ,2,5,1.00\n")
-        zf.writestr("CARRIER_DECODE.csv", "AIRLINE_ID\n1\n")
-    rows = read_zip_csv(spark, [archive], r"ONTIME_REPORTING_.*", COLUMNS)
+        zf.writestr("__MACOSX/._ONTIME_REPORTING_01.csv", "no table")
+        for name in NAMED_FILES:
+            zf.writestr(name, "AIRLINE_ID\n1\n")
+    files = unpack_archives(read_archives(spark, archive))
+    assert files.count() == 2 + len(NAMED_FILES)
+    rows = read_csv_contents(files.where("file_name like 'ONTIME%'"), COLUMNS).drop("file_id")
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [
         ("ONTIME_REPORTING_01.csv", 1, 1, 1, "DL", 900.0),
