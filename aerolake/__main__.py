@@ -2,6 +2,7 @@
 
     python -m aerolake knock_on_delays --source /data/feeds
     python -m aerolake etl_normalize_model --source /data/feeds --output /data/model
+    python -m aerolake most_delayed_flights --source /data/feeds --set k=20
     python -m aerolake list
 """
 
@@ -23,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--source", help="folder holding the five feed tables")
     parser.add_argument("--output", help="output folder for jobs that write")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=NUMBER", help="a parameter of the job, such as k=20")
     parser.add_argument("--save", help="also write the result as Parquet to this new folder")
     parser.add_argument("--master", help="Spark master, when not submitted to a cluster")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
@@ -34,9 +36,14 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.source:
         parser.error(f"unknown job {args.job!r} or missing --source; run 'list' to see jobs")
-    spark = build_session(master=args.master)
     fn = available[args.job]
+    chosen = dict(setting.split("=", 1) for setting in args.set)
+    unknown = set(chosen) - {name for name, p in inspect.signature(fn).parameters.items() if isinstance(p.default, int)}
+    if unknown:
+        parser.error(f"{args.job} has no parameters {sorted(unknown)}")
+    spark = build_session(master=args.master)
     kwargs = {"output_dir": args.output} if args.output and "output_dir" in inspect.signature(fn).parameters else {}
+    kwargs |= {name: int(value) for name, value in chosen.items()}
     result = fn(spark, args.source, **kwargs)
     if args.save:
         result.write.mode("errorifexists").parquet(args.save)

@@ -25,6 +25,7 @@ from aerolake.session import materialize
 _PID = "__seq_pid"
 _MID = "__seq_mid"
 RANGE_BYTES = 64 << 20
+LARGE_RANGE_BYTES = 1 << 30
 UNKNOWN_BYTES = 1 << 62  # the planner's size for rows that come from no file is above this
 
 
@@ -32,15 +33,23 @@ def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
+def ranges_for(size: int) -> int:
+    """Ranges for ``size`` bytes: one per ``RANGE_BYTES``, without an upper limit.
+
+    From 10,000 ranges on they grow first, up to ``LARGE_RANGE_BYTES``, as every task keeps a place for each range.
+    """
+    return -(-size // min(max(RANGE_BYTES, size // 10_000), max(RANGE_BYTES, LARGE_RANGE_BYTES)))
+
+
 def range_count(df: DataFrame) -> int:
-    """Ranges to sort into: one per ``RANGE_BYTES`` of the files that ``df`` reads, without an upper limit.
+    """Ranges to sort into, by the size of the files that ``df`` reads.
 
     The sizes come from the plan's leaves, so no job runs. Small inputs get one range per core.
     """
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
     size = sum(s for s in sizes if s < UNKNOWN_BYTES)
-    return max(df.sparkSession.sparkContext.defaultParallelism, -(-size // RANGE_BYTES))
+    return max(df.sparkSession.sparkContext.defaultParallelism, ranges_for(size))
 
 
 def sequence_id(

@@ -21,7 +21,7 @@ from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.schema import LOAD_ORDER, conform
 from aerolake.sinks import catalog, snapshots, staged_csv, versioned
 from aerolake.sources import archive
-from aerolake.sources.csv_files import read_csv_contents
+from aerolake.sources.csv_files import profile_csv_contents, read_csv_contents
 from aerolake.sources.feeds import read_feed
 from aerolake.sources.ontime import ONTIME_COLUMNS, ontime_ingest
 from aerolake.sources.weather import weather_ingest
@@ -205,29 +205,29 @@ def run_avg_departure_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.avg_departure_delay(_model(spark, source_dir))
 
 
-def run_fog_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_fog_cancellations(spark: SparkSession, source_dir: str, year: int = reports.REPORT_YEAR) -> DataFrame:
     """Monthly cancellations per origin airport and the share on foggy days."""
-    return reports.fog_cancellations(_model(spark, source_dir))
+    return reports.fog_cancellations(build_for(spark, source_dir, year=year).model, year)
 
 
-def run_arrival_delays_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_arrival_delays_by_city(spark: SparkSession, source_dir: str, more_than: int = reports.ARRIVAL_CITY_THRESHOLD) -> DataFrame:
     """Late arrivals per destination city above a threshold."""
-    return reports.arrival_delays_by_city(_model(spark, source_dir))
+    return reports.arrival_delays_by_city(_model(spark, source_dir), more_than)
 
 
-def run_fog_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_fog_arrival_delay(spark: SparkSession, source_dir: str, more_than: int = reports.FOG_DELAY_THRESHOLD) -> DataFrame:
     """Mean arrival delay on foggy days per destination airport and airline."""
-    return reports.fog_arrival_delay(_model(spark, source_dir))
+    return reports.fog_arrival_delay(_model(spark, source_dir), more_than)
 
 
-def run_snow_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_snow_delays(spark: SparkSession, source_dir: str, snow_above: int = reports.SNOW_THRESHOLD) -> DataFrame:
     """Delayed flights into airports on heavy-snow days."""
-    return reports.snow_delays(_model(spark, source_dir))
+    return reports.snow_delays(_model(spark, source_dir), snow_above)
 
 
-def run_most_delayed_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The five most delayed arrivals with places and carrier."""
-    return reports.most_delayed_flights(_model(spark, source_dir))
+def run_most_delayed_flights(spark: SparkSession, source_dir: str, k: int = reports.TOP_K) -> DataFrame:
+    """The ``k`` most delayed arrivals with places and carrier."""
+    return reports.most_delayed_flights(_model(spark, source_dir), k)
 
 
 def run_delay_minutes_rollover(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,9 +235,9 @@ def run_delay_minutes_rollover(spark: SparkSession, source_dir: str) -> DataFram
     return reports.delay_minutes_rollover(_model(spark, source_dir))
 
 
-def run_most_delayed_flights_rollover(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The five most delayed arrivals measured across midnight."""
-    return reports.most_delayed_flights_rollover(_model(spark, source_dir))
+def run_most_delayed_flights_rollover(spark: SparkSession, source_dir: str, k: int = reports.TOP_K) -> DataFrame:
+    """The ``k`` most delayed arrivals measured across midnight."""
+    return reports.most_delayed_flights_rollover(_model(spark, source_dir), k)
 
 
 def run_flight_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,3 +419,29 @@ def run_punctuality_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_weather_type_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of late arrivals with and without each weather type at the destination."""
     return summaries.weather_type_effect(_model(spark, source_dir))
+
+
+def run_year_over_year_reports(
+    spark: SparkSession,
+    source_dir: str,
+    earlier: int = 2019,
+    later: int = 2020,
+    last_month: int = 3,
+    city_more_than: int = 0,
+    fog_more_than: int = 0,
+    snow_above: int = reports.SNOW_THRESHOLD,
+) -> DataFrame:
+    """Six delay and weather reports of two years side by side, from January to ``last_month``."""
+    models = {year: build_for(spark, source_dir, year=year).model for year in (earlier, later)}
+    thresholds = {"city_more_than": city_more_than, "fog_more_than": fog_more_than, "snow_above": snow_above}
+    return summaries.year_over_year(models, range(1, last_month + 1), **thresholds)
+
+
+def run_missed_connections(spark: SparkSession, source_dir: str, transfer: int = 30, longest: int = 180) -> DataFrame:
+    """Connections that each airline offers at each airport, and those that delays broke."""
+    return summaries.missed_connections(_model(spark, source_dir), transfer, longest)
+
+
+def run_feed_schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns and inferred types of every delivered on-time CSV file."""
+    return profile_csv_contents(read_feed(spark, source_dir, "feed_files"))

@@ -171,3 +171,57 @@ def weather_type_effect(model: Model) -> DataFrame:
         "LATE_WITHOUT",
         percent_half_up("LATE_WITHOUT", "FLIGHTS_WITHOUT").alias("PERCENT_LATE_WITHOUT"),
     )
+
+
+def year_over_year(models: dict[int, Model], months: Sequence[int], **thresholds: int) -> DataFrame:
+    """Six reports of two years side by side, over the given months; null for a year without such a row.
+
+    ``models`` maps the earlier and the later year to their models. ``thresholds`` are those of :func:`all_reports`.
+    """
+    found = []
+    for year, model in sorted(models.items()):
+        flight = model.flight.where(F.month("DATE").isin(list(months)))
+        rows = all_reports(Model(**{**vars(model), "flight": flight}), year, **thresholds)
+        found.append(rows.where("report <> 'most_delayed_flights'").withColumn("year", F.lit(year)))
+    earlier, later = (F.max(F.when(F.col("year") == year, F.col("value"))) for year in sorted(models))
+    # Grouping treats nulls as equal, which a join of the two years would not.
+    return found[0].unionByName(found[1]).groupBy("report", "subject", "detail").agg(
+        earlier.alias("earlier_value"), later.alias("later_value")
+    )
+
+
+def missed_connections(model: Model, transfer: int = 30, longest: int = 180) -> DataFrame:
+    """Connections within one airline at each airport, and how many of them delays broke.
+
+    A flight connects to those that are due to leave its destination for anywhere but its origin, ``transfer`` to
+    ``longest`` minutes after it is due. The connection is missed if delays leave less than ``transfer`` minutes.
+    Flights that are alike in all this are counted first. Departures meet the arrivals of their own stretch of
+    ``longest`` minutes only, so a busy airport is spread over its days and hours.
+    """
+    flights = model.flight.join(model.aircraft.select("AIRCRAFT_ID", "AIRLINE_ID"), "AIRCRAFT_ID")
+    day = F.datediff("DATE", F.lit("1970-01-01").cast("date")) * 1440
+    overnight = F.when(F.col("CRS_ARR_TIME") < F.col("CRS_DEP_TIME"), 1440).otherwise(0)
+    key, alike = ["AIRPORT_ID", "AIRLINE_ID"], ["due", "delay", "other"]
+    arrivals = flights.where("CRS_DEP_TIME is not null").select(
+        F.col("DEST_AIRPORT_ID").alias("AIRPORT_ID"),
+        "AIRLINE_ID",
+        (day + F.col("CRS_ARR_TIME") + overnight).alias("due"),
+        rollover_diff("ARR_TIME", "CRS_ARR_TIME").alias("delay"),
+        F.col("ORIGIN_AIRPORT_ID").alias("other"),
+    )
+    departures = flights.select(
+        F.col("ORIGIN_AIRPORT_ID").alias("AIRPORT_ID"),
+        "AIRLINE_ID",
+        (day + F.col("CRS_DEP_TIME")).alias("due"),
+        rollover_diff("DEP_TIME", "CRS_DEP_TIME").alias("delay"),
+        F.col("DEST_AIRPORT_ID").alias("other"),
+    )
+    a, b = (t.where("delay is not null").groupBy(*key, *alike).agg(F.count("*").alias("n")) for t in (arrivals, departures))
+    stretch = [F.floor((F.col("due") + minutes) / longest) for minutes in (transfer, longest)]
+    a = a.withColumn("stretch", F.explode(F.array_distinct(F.array(*stretch)))).alias("a")
+    b = b.withColumn("stretch", F.floor(F.col("due") / longest)).alias("b")
+    gap = F.col("b.due") - F.col("a.due")
+    pairs = a.join(b, [*key, "stretch"]).where(gap.between(transfer, longest) & (F.col("a.other") != F.col("b.other")))
+    count = F.col("a.n") * F.col("b.n")
+    missed = gap + F.col("b.delay") - F.col("a.delay") < transfer
+    return pairs.groupBy(*key).agg(F.sum(count).alias("CONNECTIONS"), F.sum(F.when(missed, count).otherwise(0)).alias("MISSED"))

@@ -128,3 +128,33 @@ def read_csv_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -
     _allow_charset(spark, encoding)
     options = {"header": "true", "escape": '"', "encoding": encoding, "mode": "FAILFAST", "inferSchema": "true"}
     return spark.read.options(**options).csv(path)
+
+
+# Types that a CSV column can be read as, narrowest first.
+CSV_TYPES = ["bigint", "double", "string"]
+
+
+def profile_csv_contents(files: DataFrame) -> DataFrame:
+    """Columns and types of CSV files that are held whole in a table (``file_id``, ``content``).
+
+    One row per file and header column: ``column_name`` in upper case, ``position`` from 1, ``filled`` (values that are not
+    empty), ``data_type``, the narrowest type that fits them all, and ``common_type``, the same over the columns of that
+    name in all files. A type is null where there are no values. Values are summed up within tasks before they move.
+    """
+    lines = F.filter(F.split("content", "\r?\n"), lambda line: line != "")
+    split = files.select("file_id", F.posexplode(lines).alias("line_no", "line")).withColumn("fields", _fields(F.col("line")))
+    fields = split.select("file_id", "line_no", F.posexplode("fields").alias("place", "field"))
+    value = F.nullif(_unquoted(F.col("field")), F.lit(""))
+    whole = value.rlike("^-?[0-9]+$") & value.try_cast("bigint").isNotNull()
+    width = F.when(whole, 0).when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), 1).when(value.isNotNull(), 2)
+    record = F.col("line_no") > 0
+    columns = fields.groupBy("file_id", (F.col("place") + 1).alias("position")).agg(
+        F.upper(F.max(F.when(~record, _unquoted(F.col("field"))))).alias("column_name"),
+        F.count(F.when(record, value)).alias("filled"),
+        F.max(F.when(record, width)).alias("width"),
+    ).where("column_name is not null")
+    common = columns.groupBy("column_name").agg(F.max("width").alias("common"))
+    types = F.array(*map(F.lit, CSV_TYPES))
+    return columns.join(common, "column_name").select(
+        "file_id", "column_name", "position", "filled", F.get(types, "width").alias("data_type"), F.get(types, "common").alias("common_type")
+    )
