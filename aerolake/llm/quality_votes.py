@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aerolake.llm.text_rules import buckets_of
+from aerolake.llm.text_rules import kind_buckets
 from aerolake.llm.words import Texts, slices, words_of
 
 LABELLED = 6000  # labelled texts that may vote
@@ -21,7 +21,7 @@ _SLICE = 1 << 20
 
 def features(texts: Texts) -> np.ndarray:
     """One row per text: square roots of the shares of its hashed n-grams, and of words that repeat the one before."""
-    buckets, at = buckets_of(texts)
+    buckets, at = kind_buckets(texts)
     words = words_of(texts, lower=True)
     out = np.zeros((texts.rows, BUCKETS + 1), dtype=np.float32)
     for row in range(texts.rows):

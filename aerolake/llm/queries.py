@@ -63,8 +63,8 @@ TOXIC_FROM = 0.7
 
 
 def trusted_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents labelled as good."""
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    """All documents labelled as good. Texts are joined by a shuffle at every size, as labels grow with the documents."""
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").hint("shuffle_merge")
     return _table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left_semi")
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from aerolake.llm.words import Texts, mix, ngram_hashes, slices, span_hashes, spans, words_of
 
 BUCKETS = 1 << 16
-LETTERS = 3  # bytes per n-gram
+LETTERS = 4  # bytes per n-gram
+SMOOTHING = 0.01
 KEEP_FROM = -0.5  # mean log-likelihood ratio per n-gram below which a text is rejected
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 _WORD_START = (np.arange(256) & 0xC0) != 0x80  # every byte but the continuation bytes of UTF-8
 
-# Letters and digits stand for their kind, so that the n-grams describe how a text is written, not what it says.
+# Letters and digits as their kind, for n-grams that describe how a text is written, not what it says.
 _KIND = np.arange(256, dtype=np.uint8)
 _KIND[ord("a") : ord("z") + 1] = ord("a")
 _KIND[ord("A") : ord("Z") + 1] = ord("A")
@@ -26,16 +27,21 @@ _KIND[ord("0") : ord("9") + 1] = ord("0")
 _KIND[128:] = ord("a")
 
 
-def buckets_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def kind_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the n-grams of three character kinds."""
+    return buckets_of(texts, _KIND[texts.data], 3)
+
+
+def buckets_of(texts: Texts, data: np.ndarray | None = None, letters: int = LETTERS) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every n-gram of a slice, and the first n-gram of each row (with the end appended)."""
-    data = _KIND[texts.data].astype(np.uint64)
-    count = max(0, len(data) - LETTERS + 1)
+    data = (texts.data if data is None else data).astype(np.uint64)
+    count = max(0, len(data) - letters + 1)
     code = np.zeros(count, dtype=np.uint64)
-    for k in range(LETTERS):
+    for k in range(letters):
         code = code * np.uint64(257) + data[k : k + count]
     inside = np.ones(count, dtype=bool)
     for end in texts.bounds[1:-1]:
-        inside[max(0, end - LETTERS + 1) : end] = False
+        inside[max(0, end - letters + 1) : end] = False
     kept = np.flatnonzero(inside)
     return (mix(code[kept]) % np.uint64(BUCKETS)).astype(np.int64), np.searchsorted(kept, texts.bounds)
 
@@ -60,14 +66,21 @@ def bucket_counts(texts: DataFrame) -> DataFrame:
 
 
 def likelihood_ratios(trusted: DataFrame, corpus: DataFrame) -> np.ndarray:
-    """Log ratio of each bucket's probability in the trusted texts and in the corpus, with one added to every count."""
+    """Log ratio of each bucket's probability in the trusted texts and in the corpus.
+
+    The trusted shares are mixed with ``SMOOTHING`` of the corpus's own, which bounds the ratio of n-grams that no trusted
+    text has, whatever the size of either side.
+    """
     shares = []
     for texts in (trusted, corpus):
-        counts = np.ones(BUCKETS)
+        counts = np.zeros(BUCKETS)
         found = bucket_counts(texts).toPandas()
-        counts[found["bucket"].to_numpy(np.int64)] += found["count"].to_numpy(np.int64)
-        shares.append(counts / counts.sum())
-    return np.log(shares[0] / shares[1])
+        counts[found["bucket"].to_numpy(np.int64)] = found["count"].to_numpy(np.int64)
+        shares.append(counts / max(counts.sum(), 1))
+    if not shares[0].any():
+        return np.zeros(BUCKETS)
+    ratio = np.divide(shares[0], shares[1], out=np.ones(BUCKETS), where=shares[1] > 0)
+    return np.log((1 - SMOOTHING) * ratio + SMOOTHING)
 
 
 def _repeated_words(hashes: np.ndarray) -> int:
@@ -97,8 +110,8 @@ def judge_texts(documents: DataFrame, trusted: DataFrame, keep_from: float = KEE
     length. A text is kept from ``keep_from`` on, if it also passes the base rules: 50 words or more, and at
     most half of them in repeated 3-word windows.
 
-    Null, empty and blank texts have no words and fail. Repeated rows get equal results. Without trusted texts the
-    multinomial is flat. Texts are processed whole.
+    Null, empty and blank texts have no words and fail. Repeated rows get equal results. Without trusted texts
+    every ratio is 0. Texts are processed whole.
     """
     ratios = documents.sparkSession.sparkContext.broadcast(likelihood_ratios(trusted, documents))
 

@@ -155,6 +155,14 @@ def test_text_rules_and_losses_prefer_trusted_texts(spark):
     assert max(losses[i] for i in range(20)) < min(losses[i] for i in range(30, 40))
 
 
+def test_poor_text_in_plain_words_is_told_from_trusted_text(spark):
+    rng, filler = random.Random(6), "click here offer cheap deal winner bonus order prize today".split()
+    clean = [". ".join(prose(100 * k + j, 8).capitalize() for j in range(12)) + "." for k in range(40)]
+    poor = [". ".join(" ".join(rng.choices(filler, k=8)).capitalize() for _ in range(12)) + "." for _ in range(10)]
+    got = judge_texts(documents(spark, clean + poor), documents(spark, clean[:20])).collect()
+    assert not any(r["base_failed"] for r in got) and {r["doc_id"] for r in got if r["kept"]} == set(range(40))
+
+
 def test_every_good_text_is_trusted(spark, tmp_path):
     ids = spark.range(12_000).withColumnRenamed("id", "doc_id")
     ids.withColumn("text", F.lit("a b")).write.parquet(f"{tmp_path}/documents.parquet")
