@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.words import NOT_ALPHANUMERIC, distinct, mix, slices, words_of
+from aerolake.llm.words import NOT_ALPHANUMERIC, Texts, distinct, mix, slices, words_of
 
 SPAN = 13  # words of an overlap
 CHANGES = 2  # words of it that may differ
@@ -89,16 +89,57 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     every document, and no document text is shuffled. Items of fewer than ``SPAN`` words,
     null or empty texts hold no overlap. Repeated rows give repeated results. A row without doc_id is judged like any other.
     """
-    spark = documents.sparkSession
+    kinds = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}"
+    found = documents.sparkSession.createDataFrame([], f"{kinds}, n_words long, first_word long")
+    for items in _blocks(benchmark):
+        found = found.union(_search(documents.select("doc_id", "text"), items, found.schema))
+    return found
+
+
+def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no passage of a benchmark item. Every row is judged by its own text, whatever its id."""
+    for items in _blocks(benchmark):
+        documents = _keep_clean(documents, items)
+    return documents
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[_Benchmark]:
+    """The benchmark in blocks of about ``BLOCK_ITEMS_WORDS`` words."""
     sized = benchmark.where("text is not null").select("item_id", "text", F.size(F.split("text", "[^a-zA-Z0-9]+")).alias("words"))
     blocks = max(1, -(-(sized.agg(F.sum("words")).first()[0] or 0) // BLOCK_ITEMS_WORDS))
-    kinds = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}"
-    found = spark.createDataFrame([], f"{kinds}, n_words long, first_word long")
     for block in range(blocks):
         items = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").toPandas()
         if len(items):
-            found = found.union(_search(documents.select("doc_id", "text"), _Benchmark(items), found.schema))
-    return found
+            yield _Benchmark(items)
+
+
+def _matches(part: Texts, items: _Benchmark) -> Iterator[tuple[int, dict[int, list[int]]]]:
+    """Rows of a slice that hold passages, with the places of the matching windows by item."""
+    found = words_of(part, NOT_ALPHANUMERIC, lower=True)
+    hashes = seed_hashes(found.hashes)
+    maybe = items.known[hashes & np.uint64((1 << 22) - 1)].any(axis=0)
+    for row in distinct(np.searchsorted(found.at, np.flatnonzero(maybe), "right") - 1):
+        start, stop = found.at[row], found.at[row + 1]
+        if stop - start < SPAN:
+            continue
+        by_item: dict[int, list[int]] = {}
+        for item, at in items.windows(found.hashes[start:stop], hashes[:, start : stop - SPAN + 1]):
+            by_item.setdefault(item, []).append(at)
+        if by_item:
+            yield int(row), by_item
+
+
+def _keep_clean(documents: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    held = documents.sparkSession.sparkContext.broadcast(benchmark)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, dtype=bool)
+            for part in slices(batch.column("text")):
+                clean[[part.first + row for row, _ in _matches(part, held.value)]] = False
+            yield batch.filter(pa.array(clean))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def _search(texts: DataFrame, benchmark: _Benchmark, schema) -> DataFrame:
@@ -109,18 +150,9 @@ def _search(texts: DataFrame, benchmark: _Benchmark, schema) -> DataFrame:
         for batch in batches:
             rows, matched, covered, first = [], [], [], []
             for part in slices(batch.column("text")):
-                found = words_of(part, NOT_ALPHANUMERIC, lower=True)
-                hashes = seed_hashes(found.hashes)
-                maybe = items.known[hashes & np.uint64((1 << 22) - 1)].any(axis=0)
-                for row in distinct(np.searchsorted(found.at, np.flatnonzero(maybe), "right") - 1):
-                    start, stop = found.at[row], found.at[row + 1]
-                    if stop - start < SPAN:
-                        continue
-                    by_item: dict[int, list[int]] = {}
-                    for item, at in items.windows(found.hashes[start:stop], hashes[:, start : stop - SPAN + 1]):
-                        by_item.setdefault(item, []).append(at)
+                for row, by_item in _matches(part, items):
                     for item, starts in sorted(by_item.items()):
-                        rows.append(part.first + int(row))
+                        rows.append(part.first + row)
                         matched.append(items.ids[item])
                         covered.append(len({at + k for at in starts for k in range(SPAN)}))
                         first.append(min(starts))

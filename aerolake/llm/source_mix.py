@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolake.session import materialize
 
 MOST_COPIES = 3
-SLOTS = 4096  # equal ranges of a document's random number, summed before anything is ranked
+SLOTS = 4096  # ranges of the documents' ranks, summed before anything is sorted
 
 
 def source_targets(sizes: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -19,7 +19,7 @@ def source_targets(sizes: DataFrame, most_copies: int = MOST_COPIES) -> DataFram
     the others take the excess by weight. The sources full at the end are those that fill first, so
     one pass in the order of capacity by weight finds them. One row per source is ranked in one task.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     weighted = sources.withColumns(
         {
             "weight": (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % 3 + 1,
@@ -38,51 +38,101 @@ def source_targets(sizes: DataFrame, most_copies: int = MOST_COPIES) -> DataFram
     return ranked.withColumn("level", level).select(
         "source",
         "source_size",
+        "documents",
         "weight",
         F.least(F.col("capacity").cast("double"), F.coalesce(F.col("level") * F.col("weight"), "capacity")).alias("target"),
     )
 
 
-def mix_sources(documents: DataFrame, most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
-    """How often the mix takes each document.
+def _key():
+    """The source in a form that is never null, so that a null source joins like any other."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
+def _measured(documents: DataFrame, seed: int) -> DataFrame:
+    """The documents with their words (``__size``) and a random number from 0 to 1 (``__u``) of id and text, as odds."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return documents.withColumns({"__size": words, "__odds": u / (1 - u)})
 
-    Takes ``doc_id``, ``text``, ``source``. Returns per row ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target``, ``copies`` and ``taken`` (``copies`` times ``size``).
 
-    A source whose target is r times its size gives every document floor(r) certain copies. The
-    fraction f that is left is drawn by Pareto order sampling: with a random number u
-    from (0, 1), documents rank by (u / (1 - u)) / (f / (1 - f)) and the first ones get one copy
-    more, as many as bring the source's words nearest to its target. Document ids and sizes decide u, so reruns agree.
+def _place(mean: str):
+    """A document's place in its source's order, from 0 to 1: random odds over inclusion odds, which grow with its size."""
+    rank = F.col("__odds") * F.col(mean) / F.greatest("__size", F.lit(1))
+    return rank / (1 + rank)
 
-    Ranks need running sums over whole sources. Sizes are summed by narrow ranges of u
-    first; only rows of one range are ranked together, so a hot source is spread over many tasks.
 
-    Texts that are null or have no word have size 0 and are taken with 0 words. Rows that repeat id and size may
-    share u; they are then ranked one after the other. A null source is a source.
+def source_limits(documents: DataFrame, most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
+    """One row per source: ``key``, ``source_size``, ``target``, ``mean`` size, certain copies (``whole``) and the place up
+    to which documents get one copy more (``stop``).
+
+    Sizes are summed by narrow ranges of places first. Only documents of the one range in which a source reaches its
+    target are sorted, so a hot source is spread over many tasks.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5
-    sizes = materialize(documents.select("doc_id", "source", words.alias("size")), "document-sizes")
-    targets = source_targets(sizes, most_copies)
-    drawn_rows = sizes.withColumn("u", drawn / float(1 << 52)).withColumn("slot", F.floor(F.col("u") * SLOTS))
+    measured = _measured(documents, seed).select(F.col("source"), "__size", "__odds")
+    sizes = materialize(measured, "document-sizes")
+    targets = source_targets(sizes.withColumnRenamed("__size", "size"), most_copies)
+    filled = F.col("source_size") > 0
+    targets = targets.select(
+        _key().alias("key"),
+        "source_size",
+        "target",
+        F.greatest(F.col("source_size") / F.col("documents"), F.lit(1.0)).alias("mean"),
+        F.when(filled, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).alias("whole"),
+    )
+    targets = materialize(targets.withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")), "source-targets")
+    placed = sizes.withColumn("key", _key()).join(targets, "key").withColumn("place", _place("mean"))
+    placed = placed.withColumn("slot", F.floor(F.col("place") * SLOTS))
 
-    # A key that is never null, so that a null source joins like any other.
-    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key")
+    slots = placed.groupBy("key", "slot", "left").agg(F.sum("__size").alias("slot_size"))
     before = Window.partitionBy("key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = drawn_rows.groupBy(key, "slot").agg(F.sum("size").alias("slot_size"))
     slots = slots.withColumn("before", F.coalesce(F.sum("slot_size").over(before), F.lit(0)))
-    slots = slots.join(targets.select(key, "source_size", "target"), "key")
-    placed = drawn_rows.select("*", key).join(slots, ["key", "slot"])
-
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    part = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0) - whole
-    rank = (F.col("u") / (1 - F.col("u"))) / (F.col("part") / (1 - F.col("part")))
-    inside = Window.partitionBy("key", "slot").orderBy("rank", "u", "doc_id", "size")
-    upto = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) + F.col("before")
-    ranked = placed.withColumns({"whole": whole, "part": part}).withColumn("rank", F.when(F.col("part") > 0, rank))
+    reached = slots.where((F.col("before") <= F.col("left")) & (F.col("left") < F.col("before") + F.col("slot_size")))
+    edge = placed.drop("left").join(reached, ["key", "slot"])
+    upto = F.sum("__size").over(Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
     # A document counts if its middle lies within what is still to be taken.
-    extra = (F.col("part") > 0) & (F.col("upto") - F.col("size") / 2 <= F.col("target") - F.col("whole") * F.col("source_size"))
-    copies = (F.col("whole") + F.when(extra, 1).otherwise(0)).cast("long")
-    return ranked.withColumn("upto", upto).withColumn("copies", copies).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+    over = edge.withColumn("middle", F.col("before") + upto - F.col("__size") / 2)
+    next_slot = (F.col("slot") + 1) / SLOTS
+    stops = over.groupBy("key").agg(F.min(F.when(F.col("middle") > F.col("left"), F.col("place")).otherwise(next_slot)).alias("stop"))
+    limits = targets.join(stops, "key", "left").withColumn("stop", F.coalesce("stop", F.lit(2.0)))
+    return materialize(limits, "source-limits")
+
+
+def with_copies(documents: DataFrame, limits: DataFrame, seed: int = 7) -> DataFrame:
+    """The documents with ``__size`` and ``__copies``, decided row by row: only the sources' limits are joined."""
+    known = limits.select(*[F.col(c).alias(f"__{c}") for c in limits.columns])
+    joined = _measured(documents, seed).join(known, _key() == F.col("__key"))
+    extra = F.when(_place("__mean") < F.col("__stop"), 1).otherwise(0)
+    return joined.withColumn("__copies", (F.col("__whole") + extra).cast("long"))
+
+
+def mix_sources(documents: DataFrame, most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
+    """How often the mix takes each document.
+
+    Takes ``doc_id``, ``text``, ``source``. Returns per row ``doc_id``, ``source``, ``size`` (words),
+    ``source_size``, ``target``, ``copies`` and ``taken`` (``copies`` times ``size``).
+
+    A source whose target is r times its size gives every document floor(r) certain copies. The rest is drawn by Pareto
+    order sampling: documents rank by the odds of a random number over their inclusion odds, which are in proportion to
+    their size, and the first ones get one copy more, as many as bring the source's words nearest to its target. Ids and
+    texts decide the random number, so reruns agree and rows that share an id are drawn apart.
+
+    Texts that are null or have no word have size 0 and are taken with 0 words. Rows that repeat id and text are taken
+    alike. A null source is a source.
+    """
+    taken = with_copies(documents.select("doc_id", "source", "text"), source_limits(documents, most_copies, seed), seed)
+    return taken.select(
+        "doc_id",
+        "source",
+        F.col("__size").alias("size"),
+        F.col("__source_size").alias("source_size"),
+        F.col("__target").alias("target"),
+        F.col("__copies").alias("copies"),
+        (F.col("__copies") * F.col("__size")).alias("taken"),
     )
+
+
+def take_mix(documents: DataFrame, most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
+    """Each document as often as the mix takes it. No text is shuffled."""
+    taken = with_copies(documents, source_limits(documents, most_copies, seed), seed).where("__copies > 0")
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).select(documents.columns)

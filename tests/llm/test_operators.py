@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aerolake.llm import jaccard_join, loss_difference, queries, source_mix
-from aerolake.llm.decontaminate import SPAN, find_contamination
+from aerolake.llm.decontaminate import SPAN, find_contamination, without_passages
 from aerolake.llm.loss_difference import score_loss_difference
 from aerolake.llm.preferences import format_preferences
 from aerolake.llm.quality_votes import score_quality
@@ -96,6 +96,33 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_mix_follows_a_plain_ranking_and_favours_long_documents(spark):
+    rng = random.Random(12)
+    texts = [prose(k, rng.choice([5, 50])) for k in range(3000)]
+    got = source_mix.mix_sources(documents(spark, texts, {i: f"s{i % 3}" for i in range(3000)})).collect()
+    for source in ("s0", "s1", "s2"):
+        rows = [r for r in got if r["source"] == source]
+        whole = int(rows[0]["target"] // rows[0]["source_size"])
+        assert {r["copies"] for r in rows} == {whole, whole + 1}
+        drawn = {size: [r["copies"] - whole for r in rows if r["size"] == size] for size in (5, 50)}
+        assert sum(drawn[50]) / len(drawn[50]) > sum(drawn[5]) / len(drawn[5]) + 0.1
+        assert abs(sum(r["taken"] for r in rows) - rows[0]["target"]) <= 25
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_mixed_and_filtered_by_their_own_text(spark):
+    texts = [prose(k, 20 + k % 9) for k in range(400)]
+    rows = [(None if k % 2 else 7, t, None, f"s{k % 3}", None, 1, "k", 0.5, 9, 0) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    targets = {r["source"]: r["target"] for r in source_mix.mix_sources(docs).collect()}
+    taken = Counter()
+    for row in source_mix.take_mix(docs).collect():
+        taken[row["source"]] += len(row["text"].split())
+    assert all(abs(taken[source] - target) <= 28 for source, target in targets.items())
+    benchmark = spark.createDataFrame([(1, texts[0]), (2, texts[1])], "item_id long, text string")
+    kept = without_passages(docs, benchmark)
+    assert kept.columns == docs.columns and sorted(r["text"] for r in kept.collect()) == sorted(texts[2:])
+
+
 def test_shards_are_even_gapless_and_split_a_hot_text(spark):
     texts = [prose(k, 40) for k in range(1200)] + [prose(5000, 40)] * 800
     got = shard_documents(documents(spark, texts), 8).collect()
