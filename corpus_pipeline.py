@@ -7,13 +7,12 @@ is written as Parquet and read back as the next stage's input, so a lost executo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aerolake.llm.decontaminate import find_contamination
+from aerolake.llm.decontaminate import without_passages
 from aerolake.llm.jaccard_join import jaccard_components
 from aerolake.llm.queries import TOXIC_FROM, toxic_lexicon
 from aerolake.llm.sharding import shard_documents
-from aerolake.llm.source_mix import mix_sources
+from aerolake.llm.source_mix import take_mix
 from aerolake.llm.toxicity import keep_below
 from aerolake.session import materialize
 
@@ -40,16 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    leaks = materialize(find_contamination(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return without_passages(docs, benchmark)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the source mix takes it. Texts without words follow their source's whole copies."""
-    times = F.max("copies").cast("int").alias("__times")
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("__taken")).agg(times).where("__times > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["__taken"]))
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(docs.columns)
+    return take_mix(docs)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
