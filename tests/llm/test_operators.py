@@ -96,7 +96,7 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, again.collect()))
 
 
-def test_mix_follows_a_plain_ranking_and_favours_long_documents(spark):
+def test_mix_meets_its_targets_and_favours_long_documents(spark):
     rng = random.Random(12)
     texts = [prose(k, rng.choice([5, 50])) for k in range(3000)]
     got = source_mix.mix_sources(documents(spark, texts, {i: f"s{i % 3}" for i in range(3000)})).collect()
@@ -105,7 +105,9 @@ def test_mix_follows_a_plain_ranking_and_favours_long_documents(spark):
         whole = int(rows[0]["target"] // rows[0]["source_size"])
         assert {r["copies"] for r in rows} == {whole, whole + 1}
         drawn = {size: [r["copies"] - whole for r in rows if r["size"] == size] for size in (5, 50)}
-        assert sum(drawn[50]) / len(drawn[50]) > sum(drawn[5]) / len(drawn[5]) + 0.1
+        part = rows[0]["target"] / rows[0]["source_size"] - whole
+        if 0.2 < part < 0.8:  # otherwise nearly all or no documents are drawn, whatever their size
+            assert sum(drawn[50]) / len(drawn[50]) > sum(drawn[5]) / len(drawn[5]) + 0.1
         assert abs(sum(r["taken"] for r in rows) - rows[0]["target"]) <= 25
 
 
