@@ -12,12 +12,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution re-plans joins and splits skewed
-# partitions at run time; the session time zone keeps DATE arithmetic stable.
+# partitions at run time; the session time zone keeps DATE arithmetic stable. Tables
+# stored by day have hundreds of folders, which a few tasks list faster than one each.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

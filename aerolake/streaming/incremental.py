@@ -19,7 +19,6 @@ from aerolake.plans.model import model_build
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.plans.weather import build_weather
 from aerolake.sinks import snapshots, versioned
-from aerolake.sources.feeds import read_feed
 from aerolake.sources.ontime import ONTIME_COLUMNS
 from aerolake.sources.weather import WEATHER_MEASURES, weather_ingest
 from aerolake.streaming.arrivals import follow_arrivals
