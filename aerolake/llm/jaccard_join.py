@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -189,6 +189,8 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     words is one shingle. A null, empty or blank text has no shingle and no link. A row
     without doc_id keeps a null component and links nothing. Rows that repeat a doc_id
     are one document with several texts.
+
+    Documents that :func:`stored_by` keeps by ``doc_id`` are joined where they lie.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(_sketches(texts, words, percent), "shingle-sets")
@@ -259,25 +261,31 @@ def _regions(classes: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _in_place(rows: DataFrame, key: str, regions: DataFrame) -> Iterator[DataFrame]:
-    """Rows of the classes in regions, as a table bucketed by ``key``.
+def stored_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Rows as a table bucketed by ``key``, so that joins on it move the other side only.
 
-    Every round joins texts and samples by document. On a bucketed table only the pairs move to them. The table's
-    files lie in the checkpoint folder; its catalog entry lasts as long as the context.
+    The table's files lie in the checkpoint folder and stay; its catalog entry lasts as long as the context.
     """
     spark = rows.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    involved = regions.select(F.col("node").alias(key)).distinct()
-    name = f"regions_by_{key}_{uuid.uuid4().hex}"
+    name = f"stored_by_{key}_{uuid.uuid4().hex}"
     path = f"{checkpoint_dir(spark).rstrip('/')}/aerolake-tables/{name}"
-    needed = rows.repartition(buckets, key).join(involved, key, "left_semi")
-    needed.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
     try:
         yield spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
 
 
+def _in_place(rows: DataFrame, key: str, regions: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Rows of the classes in regions, stored by ``key``, as every round joins texts and samples by document.
+
+    The merge join deals the rows by ``key`` already, or finds them stored so; they move once at most.
+    """
+    involved = regions.select(F.col("node").alias(key)).distinct()
+    return stored_by(rows.join(involved.hint("merge"), key, "left_semi"), key)
+
+
 def _links(regions: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that connect every two classes which a chain of links joins."""
     reach = 1 - percent / 100
