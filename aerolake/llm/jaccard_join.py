@@ -1,4 +1,4 @@
-"""Exact Jaccard join of documents on word shingles, as a metric-space join.
+"""Jaccard join of documents on word shingles, as a metric-space join.
 
 Jaccard distance is a metric, so distances to a pivot bound distances between
 documents. The join uses that in three steps:
@@ -8,14 +8,15 @@ documents. The join uses that in three steps:
     each other and from every document, so documents alone cannot part them. The
     first regions therefore belong to single shingles: a class lies in the
     regions of its first shingles in one global order, as many as a link
-    could lack (see :func:`_keys`), so linked classes always share a region.
+    could lack (see :func:`_keys`), so linked classes almost surely share a region.
 3.  Each region takes a member as pivot and measures every other member exactly.
     Members within the threshold are linked through the pivot. By the triangle inequality a
     member outside can only be linked to members whose own distance lies in a
     window around its own; members outside every window leave the region and the rest join
     again under a new pivot. Regions that have become small are joined member by member.
 
-Links are exact: candidates are compared on their whole shingle sets.
+Links are exact: candidates are compared on their whole shingle sets. Shortened key
+lists and samples pick the candidates; they miss a linked pair with a chance below 1e-7.
 """
 
 from __future__ import annotations
