@@ -60,32 +60,32 @@ def run_airport_coords_collapse(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_build_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """City and state dimension with first-position ids."""
-    return build_for(spark, source_dir).location
+    return build_for(spark, source_dir).unscoped.location
 
 
 def run_build_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airport dimension: collapsed coordinates matched to the airport list."""
-    return build_for(spark, source_dir).airport
+    return build_for(spark, source_dir).unscoped.airport
 
 
 def run_build_airline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carrier dimension: one row per airline id, first line's values."""
-    return build_for(spark, source_dir).airline
+    return build_for(spark, source_dir).unscoped.airline
 
 
 def run_build_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carrier code and flight number pairs numbered by first appearance."""
-    return conform(build_for(spark, source_dir).aircraft_keys, "aircraft")
+    return conform(build_for(spark, source_dir).unscoped.aircraft_keys, "aircraft")
 
 
 def run_build_flight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unscoped flight fact with gap-free ids in date order."""
-    return flight_table(build_for(spark, source_dir).numbered_flights)
+    return flight_table(build_for(spark, source_dir).unscoped.numbered_flights)
 
 
 def run_flight_clocks_keep_midnight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight clocks in minutes, keeping 00:01-00:59."""
-    return flight_clocks_keep_midnight(build_for(spark, source_dir).numbered_flights)
+    return flight_clocks_keep_midnight(build_for(spark, source_dir).unscoped.numbered_flights)
 
 
 # Scoped model
@@ -98,27 +98,27 @@ def run_scope_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_scoped_airline(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published airline table."""
-    return build_for(spark, source_dir).scoped["airline"]
+    return build_for(spark, source_dir).dimensions["airline"]
 
 
 def run_scoped_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published aircraft table."""
-    return build_for(spark, source_dir).scoped["aircraft"]
+    return build_for(spark, source_dir).dimensions["aircraft"]
 
 
 def run_scoped_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published airport table."""
-    return build_for(spark, source_dir).scoped["airport"]
+    return build_for(spark, source_dir).dimensions["airport"]
 
 
 def run_scoped_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published location table."""
-    return build_for(spark, source_dir).scoped["location"]
+    return build_for(spark, source_dir).dimensions["location"]
 
 
 def run_build_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published weather table, linked to scoped airports."""
-    return build_for(spark, source_dir).model.weather
+    return build_for(spark, source_dir).weather
 
 
 def publish_model(
@@ -305,7 +305,7 @@ def run_ontime_validate_quarantine(spark: SparkSession, source_dir: str, output_
 
 def run_weather_validate(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate weather lines and write the failing ones with reasons to a quarantine table."""
-    failing = validation.validate_weather(read_feed(spark, source_dir, "station_weather"), build_for(spark, source_dir).airport)
+    failing = validation.validate_weather(read_feed(spark, source_dir, "station_weather"), build_for(spark, source_dir).unscoped.airport)
     base = output_dir or versioned.output_base(spark, "quarantine")
     versioned.publish(failing, base, "weather_quarantine")
     return versioned.read_published(spark, base, "weather_quarantine")
@@ -313,7 +313,7 @@ def run_weather_validate(spark: SparkSession, source_dir: str, output_dir: str |
 
 def run_weather_station_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which airport each weather station links to."""
-    return audits.weather_station_link_audit(read_feed(spark, source_dir, "station_weather"), build_for(spark, source_dir).airport)
+    return audits.weather_station_link_audit(read_feed(spark, source_dir, "station_weather"), build_for(spark, source_dir).unscoped.airport)
 
 
 def run_carrier_decode_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -401,7 +401,7 @@ def run_stored_model_reports(
 def run_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw on-time line accounted for, per file: published, or left out and why."""
     build = build_for(spark, source_dir)
-    counted = summaries.load_reconciliation(build.ontime, build.aircraft_keys)
+    counted = summaries.load_reconciliation(build.unscoped.ontime, build.unscoped.aircraft_keys)
     summaries.check_published(counted, build.scoped["flight"].count())
     return counted
 

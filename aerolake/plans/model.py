@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.plans.dimensions import aircraft_keys, build_airline, build_airport, build_location
-from aerolake.plans.flights import flight_table, numbered_flights
+from aerolake.plans.flights import flight_table, keyed_lines, numbered_flights
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR, scope_tables
 from aerolake.plans.weather import build_weather
 from aerolake.schema import LOAD_ORDER, conform
@@ -172,59 +172,85 @@ def build_model(
     return build_model_from_feeds(Feeds.read(spark, source_dir), airline_ids, year)
 
 
-class ModelBuild:
-    """The tables of one set of feeds, each built when first asked for and written once to the checkpoint folder.
+class UnscopedBuild:
+    """The unscoped tables of one set of feeds, each built when first asked for and written once to the checkpoint folder.
 
     A table reads only the feeds it is made of, so a fault in one feed does not stop jobs on the others.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, airline_ids: Sequence[int], year: int) -> None:
-        self.spark, self.source_dir, self.airline_ids, self.year = spark, source_dir, airline_ids, year
+    def __init__(self, spark: SparkSession, source_dir: str) -> None:
+        self.spark, self.source_dir = spark, source_dir
 
-    def _feed(self, name: str) -> DataFrame:
+    def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.source_dir, name)
 
     @cached_property
     def ontime(self) -> DataFrame:
-        return ontime_ingest(self._feed("ontime_reports"))
+        return ontime_ingest(self.feed("ontime_reports"))
 
     @cached_property
     def location(self) -> DataFrame:
-        return materialize(build_location(self._feed("airport_list")), "location")
+        return materialize(build_location(self.feed("airport_list")), "location")
 
     @cached_property
     def airport(self) -> DataFrame:
-        return materialize(build_airport(self._feed("airport_coords"), self._feed("airport_list"), self.location), "airport")
+        return materialize(build_airport(self.feed("airport_coords"), self.feed("airport_list"), self.location), "airport")
 
     @cached_property
     def airline(self) -> DataFrame:
-        return materialize(build_airline(self._feed("carrier_codes")), "airline")
+        return materialize(build_airline(self.feed("carrier_codes")), "airline")
 
     @cached_property
     def aircraft_keys(self) -> DataFrame:
-        return materialize(aircraft_keys(self.ontime, self._feed("carrier_codes")), "aircraft")
+        return materialize(aircraft_keys(self.ontime, self.feed("carrier_codes")), "aircraft")
 
     @cached_property
     def numbered_flights(self) -> DataFrame:
         return numbered_flights(self.ontime, self.aircraft_keys)
 
+    @property
+    def flights_to_scope(self) -> DataFrame:
+        """Flights to find the airports in use by: the numbered ones if there are any yet, else the lines, as ids don't matter."""
+        return self.numbered_flights if "numbered_flights" in vars(self) else keyed_lines(self.ontime, self.aircraft_keys)
+
     @cached_property
     def feeds(self) -> Feeds:
         return Feeds.read(self.spark, self.source_dir)
 
     @cached_property
-    def unscoped(self) -> UnscopedModel:
+    def tables(self) -> UnscopedModel:
         return UnscopedModel(self.location, self.airport, self.airline, self.aircraft_keys, self.numbered_flights)
 
+
+class ModelBuild:
+    """The scoped tables of one set of feeds. Builds of other airlines or years share the unscoped tables."""
+
+    def __init__(self, unscoped: UnscopedBuild, airline_ids: Sequence[int], year: int) -> None:
+        self.unscoped, self.airline_ids, self.year = unscoped, airline_ids, year
+
+    @cached_property
+    def dimensions(self) -> dict[str, DataFrame]:
+        """The scoped airline, aircraft, airport and location tables."""
+        u = self.unscoped
+        aircraft = conform(u.aircraft_keys, "aircraft")
+        scoped = scope_tables(u.airline, aircraft, u.flights_to_scope, u.airport, u.location, self.airline_ids, self.year)
+        airport = materialize(scoped["airport"], "scoped-airport")
+        location = u.location.join(airport.select("LOCATION_ID"), "LOCATION_ID", "left_semi")
+        rest = {"airline": scoped["airline"], "aircraft": scoped["aircraft"], "location": location}
+        return {"airport": airport} | {name: materialize(rows, f"scoped-{name}") for name, rows in rest.items()}
+
     @cached_property
     def scoped(self) -> dict[str, DataFrame]:
-        scoped = scope_model(self.unscoped, self.airline_ids, self.year)
-        return scoped | {n: materialize(scoped[n], f"scoped-{n}") for n in ("airline", "aircraft", "airport", "location")}
+        return scope_model(self.unscoped.tables, self.airline_ids, self.year) | self.dimensions
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        return build_weather(weather_ingest(self.unscoped.feed("station_weather")), self.dimensions["airport"])
 
     @cached_property
     def model(self) -> Model:
-        weather = build_weather(weather_ingest(self._feed("station_weather")), self.scoped["airport"])
-        tables = {name: weather if name == "weather" else self.scoped[name] for name in LOAD_ORDER}
+        scoped = self.scoped
+        tables = {name: self.weather if name == "weather" else scoped[name] for name in LOAD_ORDER}
         plain = Model(**tables)
         return Model(
             **tables,
@@ -233,7 +259,8 @@ class ModelBuild:
         )
 
 
-_BUILDS: dict[tuple, tuple[tuple, ModelBuild]] = {}
+_UNSCOPED: dict[tuple, tuple[tuple, UnscopedBuild]] = {}
+_BUILDS: dict[tuple, ModelBuild] = {}
 
 
 def feed_files(spark: SparkSession, source_dir: str) -> tuple:
@@ -256,13 +283,15 @@ def build_for(
     reuse: bool = True,
 ) -> ModelBuild:
     """The build of the feeds as they are now; jobs of one session share it until a file changes."""
-    session = spark.sparkContext.applicationId
-    key = (session, source_dir.rstrip("/"), tuple(airline_ids), year)
+    source = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    key = (*source, tuple(airline_ids), year)
     files = feed_files(spark, source_dir)
-    known = _BUILDS.get(key)
-    if not reuse or known is None or known[0] != files:
-        _BUILDS[key] = (files, ModelBuild(spark, source_dir, airline_ids, year))
-    return _BUILDS[key][1]
+    if not reuse or source not in _UNSCOPED or _UNSCOPED[source][0] != files:
+        _UNSCOPED[source] = (files, UnscopedBuild(spark, source_dir))
+    unscoped = _UNSCOPED[source][1]
+    if key not in _BUILDS or _BUILDS[key].unscoped is not unscoped:
+        _BUILDS[key] = ModelBuild(unscoped, airline_ids, year)
+    return _BUILDS[key]
 
 
 def model_build(
@@ -274,7 +303,7 @@ def model_build(
 ) -> tuple[Feeds, UnscopedModel, Model]:
     """Feeds, unscoped tables and scoped model for ``source_dir``."""
     build = build_for(spark, source_dir, airline_ids, year, reuse)
-    return build.feeds, build.unscoped, build.model
+    return build.unscoped.feeds, build.unscoped.tables, build.model
 
 
 def stored_model(read: Callable[[str], DataFrame]) -> Model:

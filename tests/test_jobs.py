@@ -63,6 +63,28 @@ def test_a_file_that_arrives_later_is_read_by_the_next_run(spark, feeds, scratch
     assert jobs.run_build_flight(spark, grown).count() == 2 * before
 
 
+def test_weather_is_built_without_numbering_flights(spark, feeds, scratch):
+    copied = with_changed(spark, feeds, f"{scratch}/weather-only", "", None)
+    found = jobs.run_build_weather(spark, copied)
+    assert "numbered_flights" not in vars(build_for(spark, copied).unscoped)
+    assert found.count() > 0
+    assert found.exceptAll(build_for(spark, feeds).model.weather).isEmpty()
+
+
+def test_flights_are_numbered_once_for_all_years(spark, feeds):
+    earlier, later = (build_for(spark, feeds, year=year) for year in (2019, 2020))
+    assert earlier.unscoped.numbered_flights is later.unscoped.numbered_flights
+    assert earlier.scoped["flight"].where("year(DATE) <> 2019").isEmpty()
+    assert later.scoped["flight"].where("year(DATE) <> 2020").isEmpty()
+
+
+def test_ranges_are_cut_by_the_size_of_rows_in_memory(spark, feeds, monkeypatch):
+    table = spark.read.parquet(f"{feeds}/ontime_reports.parquet")
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    monkeypatch.setattr("aerolake.operators.numbering.RANGE_BYTES", size // 50)
+    assert range_count(table) >= 400
+
+
 def test_ranges_follow_the_size_of_the_input_without_a_job(spark, feeds, monkeypatch):
     table = spark.read.parquet(f"{feeds}/ontime_reports.parquet")
     assert range_count(table) == spark.sparkContext.defaultParallelism
