@@ -11,8 +11,14 @@ def _col(c: Column | str) -> Column:
 
 
 def round_half_up_int(value: Column | str) -> Column:
-    """Round a number half away from zero to an integer; null stays null."""
-    return F.round(_col(value), 0).cast("int")
+    """Round a number half away from zero to an integer; null stays null.
+
+    Compares the exact rest after the whole part, as ``F.round`` turns every double into a decimal, which takes far longer.
+    """
+    v = _col(value)
+    whole = v.cast("int")
+    rest = v - whole
+    return (whole + F.when(rest >= 0.5, 1).when(rest <= -0.5, -1).otherwise(0)).cast("int")
 
 
 def rounded_mean(total: Column | str, count: Column | str) -> Column:

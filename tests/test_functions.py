@@ -121,3 +121,10 @@ def test_round_half_away_from_zero(spark):
     rows = [(3.4,), (3.5,), (3.6,), (-2.5,), (None,)]
     assert values(spark, rows, "v double", round_half_up_int("v")) == [3, 4, 4, -3, None]
     assert values(spark, [(1,)], "v int", F.lit(1)) == [1]
+
+
+def test_integers_round_by_their_exact_rest(spark):
+    from aerolake.functions import round_half_up_int
+
+    rows = [(0.49999999999999994,), (0.5,), (-0.5,), (-0.4,), (2147483647.4,), (7.0,)]
+    assert values(spark, rows, "v double", round_half_up_int("v")) == [0, 1, -1, 0, 2147483647, 7]
