@@ -26,6 +26,7 @@ _PID = "__seq_pid"
 _MID = "__seq_mid"
 RANGE_BYTES = 64 << 20
 LARGE_RANGE_BYTES = 1 << 30
+SORTED_SIZE = 8  # rows being sorted take at least so many times the bytes of their compressed columns
 UNKNOWN_BYTES = 1 << 62  # the planner's size for rows that come from no file is above this
 
 
@@ -42,14 +43,14 @@ def ranges_for(size: int) -> int:
 
 
 def range_count(df: DataFrame) -> int:
-    """Ranges to sort into, by the size of the files that ``df`` reads.
+    """Ranges to sort into, by the size that the files ``df`` reads have in memory, so that a task's share stays the same.
 
     The sizes come from the plan's leaves, so no job runs. Small inputs get one range per core.
     """
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
     size = sum(s for s in sizes if s < UNKNOWN_BYTES)
-    return max(df.sparkSession.sparkContext.defaultParallelism, ranges_for(size))
+    return max(df.sparkSession.sparkContext.defaultParallelism, ranges_for(SORTED_SIZE * size))
 
 
 def sequence_id(
@@ -90,9 +91,15 @@ def first_seen_id(
 
     ``position`` columns give source order; the first position of each key is
     found with a partial (map-side) aggregate, so a hot key never gathers its
-    rows in one task. Returns ``keys``, the first position as ``first_pos`` and ``id_col``.
+    rows in one task. Rows are first reduced to the smallest last column (a number)
+    within the others, which needs no sort. Returns ``keys``, the first position as
+    ``first_pos`` and ``id_col``.
     """
-    firsts = df.groupBy(*keys).agg(F.min(F.struct(*position)).alias("first_pos"))
+    *leading, last = position
+    # Nulls come first among positions, but ``min`` leaves them out.
+    smallest = F.when(F.count(last) == F.count(F.lit(1)), F.min(last)).alias(last)
+    reduced = df.groupBy(*keys, *leading).agg(smallest)
+    firsts = reduced.groupBy(*keys).agg(F.min(F.struct(*position)).alias("first_pos"))
     return sequence_id(firsts, [F.col("first_pos").asc()], id_col, start=start)
 
 

@@ -40,6 +40,13 @@ def test_first_seen_and_first_position(spark):
     assert positions == {"b": 1, "a": 2, "c": 4, None: 5}
 
 
+def test_first_seen_by_file_and_line_without_a_line_number(spark):
+    rows = [("a", "f2", 1), ("a", "f1", 9), ("b", "f1", 3), ("b", "f1", None), ("c", "f1", 2), ("d", None, 5)]
+    df = spark.createDataFrame(rows, "key string, file string, pos long")
+    seen = {r.key: (r.id, tuple(r.first_pos)) for r in first_seen_id(df, ["key"], ["file", "pos"], "id").collect()}
+    assert seen == {"d": (1, (None, 5)), "b": (2, ("f1", None)), "c": (3, ("f1", 2)), "a": (4, ("f1", 9))}
+
+
 def test_first_non_null_mixes_rows(spark):
     rows = [(1, 1, None, "x"), (1, 2, 5.0, None), (1, 3, 6.0, "y"), (2, 1, None, None)]
     df = spark.createDataFrame(rows, "id int, pos int, lat double, name string")
