@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.text import clean_station_name
+from aerolake.session import materialize
 from aerolake.sources.ontime import ONTIME_COLUMNS, file_year
 from aerolake.sources.weather import WEATHER_MEASURES
 
@@ -24,14 +25,15 @@ def repeated_lines(df: DataFrame, content: Sequence[str]) -> DataFrame:
 
     The first copy in source order passes. A 64-bit hash of the content is
     counted first (a one-column partial aggregate), so only lines whose hash
-    repeats (the copies, plus rare collisions) go on to the exact comparison:
-    their first position per exact content is found with a partial aggregate and
-    joined back, and a large group of copies is split by the adaptive skew join
-    instead of landing in one task.
+    repeats (the copies, plus rare collisions) go on to the exact comparison.
+    They are written once, as finding them moves all lines. Their first position
+    per exact content is found with a partial aggregate and joined back, and a
+    large group of copies is split by the adaptive skew join instead of landing
+    in one task.
     """
     keyed = df.select(*SOURCE_ORDER, F.xxhash64(*content).alias("h"), F.struct(*content).alias("content"))
     repeated_hashes = keyed.groupBy("h").count().where(F.col("count") > 1).select("h")
-    candidates = keyed.join(repeated_hashes, "h", "left_semi")
+    candidates = materialize(keyed.join(repeated_hashes, "h", "left_semi"), "repeated")
     firsts = candidates.groupBy("h", "content").agg(F.min(F.struct(*SOURCE_ORDER)).alias("first"))
     return (
         candidates.join(firsts, ["h", "content"])

@@ -89,3 +89,12 @@ def test_weather_reasons(spark):
         (w20, 1, "year_mismatch"),
         (w20, 2, "bad_date"),
     ]
+
+
+def test_lines_that_may_be_repeated_are_looked_up_once(spark):
+    from aerolake.plans.validation import repeated_lines
+
+    rows = [("f1", 1, "x"), ("f1", 2, "y"), ("f2", 1, "x"), ("f2", 2, None), ("f3", 1, None), ("f3", 2, "x")]
+    found = repeated_lines(spark.createDataFrame(rows, "file_name string, line_no long, v string"), ["v"])
+    assert sorted(tuple(r) for r in found.collect()) == [("f2", 1), ("f3", 1), ("f3", 2)]
+    assert found.inputFiles() and all("/repeated-" in file for file in found.inputFiles())
