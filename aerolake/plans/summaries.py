@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.clocks import hhmm_to_minutes, parse_clock_text, rollover_diff
 from aerolake.functions.dates import date_from_parts
 from aerolake.functions.numeric import percent_half_up
+from aerolake.operators.numbering import range_count
 from aerolake.plans import reports
 from aerolake.plans.flights import CLOCKS
 from aerolake.plans.model import Model
@@ -83,10 +84,13 @@ def check_published(counted: DataFrame, flights: int) -> None:
 def airframe_rotations(ontime: DataFrame) -> DataFrame:
     """Legs of each airframe in order, and whether a late departure follows the airframe's late arrival there that day.
 
-    A line that repeats an earlier one of its file counts once. Delays are measured across midnight.
+    A line that repeats an earlier one of its file counts once. Delays are measured across midnight. Lines are dealt by
+    airframe first: they hardly ever repeat, so summing them up before would hold whole input files in memory for nothing.
+    A task holds its lines several times, so it gets a quarter of a range.
     """
     content = [c for c in ontime.columns if c != "line_no"]
-    legs = ontime.where("TAIL_NUM is not null and DEP_TIME is not null").groupBy(*content).agg(F.min("line_no").alias("line_no"))
+    flown = ontime.where("TAIL_NUM is not null and DEP_TIME is not null").repartition(4 * range_count(ontime), "TAIL_NUM")
+    legs = flown.groupBy(*content).agg(F.min("line_no").alias("line_no"))
     timed = legs.select(
         "file_name",
         "line_no",

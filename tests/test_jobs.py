@@ -78,6 +78,11 @@ def test_flights_are_numbered_once_for_all_years(spark, feeds):
     assert later.scoped["flight"].where("year(DATE) <> 2020").isEmpty()
 
 
+def test_legs_of_an_airframe_move_once(spark, feeds):
+    plan = jobs.run_airframe_rotations(spark, feeds)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_ranges_are_cut_by_the_size_of_rows_in_memory(spark, feeds, monkeypatch):
     table = spark.read.parquet(f"{feeds}/ontime_reports.parquet")
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
