@@ -8,7 +8,6 @@ one view. If it stops before, readers keep seeing the last load, and a rerun giv
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake.schema import LOAD_ORDER, PRIMARY_KEYS, column_names, conform, ddl
 from aerolake.sinks.versioned import new_version
@@ -49,7 +48,9 @@ def write_load(spark: SparkSession, database: str, table: str, incoming: DataFra
     rows, stored = conform(incoming, table), table_scan(spark, database, table)
     same_key = [stored[key].eqNullSafe(rows[key]) for key in PRIMARY_KEYS[table]]
     kept = stored.join(rows.select(*PRIMARY_KEYS[table]), same_key, "left_anti")
-    rows.unionByName(kept).withColumn("load", F.lit(load)).write.insertInto(f"`{database}`.`{table}_loads`")
+    # A partition named in the statement takes rows as they come; one named by a column would have each task sort its rows.
+    insert = f"INSERT INTO `{database}`.`{table}_loads` PARTITION (load = '{load}') SELECT * FROM {{rows}}"
+    spark.sql(insert, rows=rows.unionByName(kept))
 
 
 def publish_catalog(tables: dict[str, DataFrame], database: str, base: str) -> DataFrame:

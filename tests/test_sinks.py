@@ -93,6 +93,19 @@ def test_catalog_load_that_stops_halfway_shows_no_table(spark, scratch, monkeypa
     assert "PartitionFilters: [isnotnull(load" in plan and "Subquery" not in plan
 
 
+def test_catalog_load_writes_rows_without_sorting_them(spark, scratch, monkeypatch):
+    run, plans = type(spark).sql, []
+
+    def explained(self, query, *args, **rows):
+        if query.startswith("INSERT"):
+            plans.append(run(self, f"EXPLAIN {query}", *args, **rows).first()[0])
+        return run(self, query, *args, **rows)
+
+    monkeypatch.setattr(type(spark), "sql", explained)
+    catalog.publish_catalog({"location": _location(spark, [(1, "A", " X"), (2, "B", " Y")])}, "aerolake_test_unsorted", f"{scratch}/catalog")
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort [load" not in plans[0]
+
+
 def test_publish_many_commits_tables_together(spark, scratch):
     base = f"{scratch}/together"
     a = _location(spark, [(1, "A", " X")])
