@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.operators.numbering import range_count
 from aerolake.schema import TABLE_COLUMNS, ddl
 from aerolake.sinks.versioned import new_version, read_log
 
@@ -23,6 +24,7 @@ LOG, MANIFESTS = "_versions", "_manifests"
 LOG_SCHEMA = "version string"
 WHOLE = "all"  # the part of a table that isn't divided
 NO_DATE = "none"
+TASKS_A_SLICE = 128  # parts are cut into one slice for every so many tasks that write them
 
 
 class Part(NamedTuple):
@@ -85,10 +87,20 @@ def figures(df: DataFrame, part: Column | None = None) -> dict[str, tuple[int, s
     return {name: (rows, f"{low:x}-{high:x}") for name, rows, low, high in found}
 
 
+def dealt_by_part(df: DataFrame, part: Column, tasks: int) -> DataFrame:
+    """Rows with their ``part``, dealt to ``tasks`` by it. Each task sorts its rows by part to write them.
+
+    Large inputs have more tasks than parts, so parts are cut into slices that different tasks write.
+    """
+    slices = -(-tasks // TASKS_A_SLICE)
+    piece = [F.pmod(F.xxhash64(*df.columns), F.lit(slices))] if slices > 1 else []
+    return df.withColumn("part", part).repartition(tasks, "part", *piece)
+
+
 def write_parts(df: DataFrame, base: str, table: str, part: Column | None = None, fmt: str = "parquet") -> list[Part]:
     """Write rows to a new folder, divided by ``part``. No reader sees them before a commit lists them."""
     root = f"{base.rstrip('/')}/{table}/{new_version()}"
-    writer = df.write if part is None else df.withColumn("part", part).write.partitionBy("part")
+    writer = df.write if part is None else dealt_by_part(df, part, range_count(df)).write.partitionBy("part")
     writer.format(fmt).save(root)
     stored = df.sparkSession.read.format(fmt).schema(df.schema).load(root).select(df.columns)
     found = figures(stored, part)

@@ -1,8 +1,10 @@
 """Versions of the model that share unchanged files. All flights are made up for the tests."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake.schema import TABLE_COLUMNS, ddl
 from aerolake.sinks import snapshots
@@ -62,3 +64,16 @@ def test_missing_dates_empty_tables_and_unknown_versions(spark, scratch):
 def test_other_file_formats(spark, scratch, fmt):
     snapshots.publish({"flight": flights(spark, [(4, 1, 5), (5, 2, 5)])}, f"{scratch}/with space", fmt)
     assert read(spark, f"{scratch}/with space") == [(4, 1, 5), (5, 2, 5)]
+
+
+def test_a_large_day_is_written_by_several_tasks(spark):
+    rows = flights(spark, [(i, 1 + i % 4, i) for i in range(4000)])
+
+    def dealt(tasks):
+        placed = snapshots.dealt_by_part(rows, snapshots.day(), tasks).select("part", F.spark_partition_id().alias("task")).collect()
+        return Counter(placed), Counter(row["task"] for row in placed)
+
+    parts, _ = dealt(8)
+    assert sorted(parts.values()) == [1000] * 4
+    parts, tasks = dealt(8 * snapshots.TASKS_A_SLICE)
+    assert len(parts) == 4 * 8 and sum(tasks.values()) == 4000 and max(tasks.values()) < 500
