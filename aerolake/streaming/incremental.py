@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.plans.file_loads import Scope, load_files, load_files_into_reports, report_model, stored_reports
-from aerolake.plans.model import model_build
+from aerolake.plans.model import build_for
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.plans.weather import build_weather
 from aerolake.sinks import snapshots, versioned
@@ -132,7 +132,8 @@ def weather_incremental_load(
     which stay fixed. Returns the published weather table once every landed
     file is applied.
     """
-    airports = model_build(spark, feeds_dir)[2].airport
+    # The airports alone: numbering all flights would take far longer than linking the weather.
+    airports = build_for(spark, feeds_dir).dimensions["airport"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _accept_batch(batch, batch_id, output_dir)

@@ -11,7 +11,7 @@ from aerolake.plans.model import Model, build_for
 from aerolake.schema import TABLE_COLUMNS
 from aerolake.sinks import staged_csv, versioned
 from aerolake.sources.feeds import FEED_TABLES
-from aerolake.streaming.incremental import accepted_lines
+from aerolake.streaming.incremental import accepted_lines, weather_incremental_load
 from tests.feed_fixture import write_fixture
 
 
@@ -56,6 +56,14 @@ def test_impossible_clock_of_an_airline_out_of_scope_fails_the_transform(spark,
         jobs.run_etl_normalize_model(spark, bad, f"{scratch}/out").count()
 
 
+def test_weather_load_numbers_no_flights(spark, feeds, scratch):
+    source = with_changed(spark, feeds, f"{scratch}/feeds", "", None)
+    landed = f"{source}/station_weather.parquet"
+    loaded = weather_incremental_load(spark, landed, source, f"{scratch}/out", f"{scratch}/stream", files_per_batch=100)
+    assert "numbered_flights" not in vars(build_for(spark, source).unscoped)
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, jobs.run_build_weather(spark, source).collect()))
+
+
 def test_a_file_that_arrives_later_is_read_by_the_next_run(spark, feeds, scratch):
     grown = with_changed(spark, feeds, f"{scratch}/grown", "", None)
     before = jobs.run_build_flight(spark, grown).count()
