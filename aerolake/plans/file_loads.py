@@ -62,7 +62,7 @@ class Scope:
     def covers(self, flight: DataFrame, aircraft: DataFrame) -> DataFrame:
         """Flights of the airlines in the year."""
         kept = aircraft.where(F.col("AIRLINE_ID").isin(list(self.airline_ids))).select("AIRCRAFT_ID")
-        return flight.where(year_range("DATE", self.year)).join(kept, "AIRCRAFT_ID", "left_semi").select(flight.columns)
+        return flight.where(year_range("DATE", self.year)).join(F.broadcast(kept), "AIRCRAFT_ID", "left_semi").select(flight.columns)
 
 
 def _check_names(names: Sequence[str]) -> None:

@@ -37,11 +37,12 @@ def keyed_lines(ontime: DataFrame, aircraft: DataFrame) -> DataFrame:
     """On-time lines of known carriers, with DATE and AIRCRAFT_ID. Lines whose carrier code has no airline are dropped.
 
     Measures are stored rounded, so filters on them reach the scan; clocks stay raw HHMM numbers, and
-    :func:`flight_table` converts them by either rule.
+    :func:`flight_table` converts them by either rule. Flight numbers have few digits, so there are never too many
+    aircraft to send them to every task; the lines stay where they are.
     """
     known = aircraft.where(F.col("UNIQUE_CARRIER").isNotNull()).select("AIRCRAFT_ID", "CODE", "FL_NUM")
     return ontime.join(
-        known,
+        F.broadcast(known),
         (ontime["OP_UNIQUE_CARRIER"] == known["CODE"]) & ontime["OP_CARRIER_FL_NUM"].eqNullSafe(known["FL_NUM"]),
         "inner",
     ).select(

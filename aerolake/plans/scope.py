@@ -34,7 +34,7 @@ def scope_tables(
     kept_airline = airline.where(F.col("AIRLINE_ID").isin(ids))
     kept_aircraft = aircraft.where(F.col("AIRLINE_ID").isin(ids))
     kept_flight = flight.where(year_range("DATE", year)).join(
-        kept_aircraft.select("AIRCRAFT_ID"), "AIRCRAFT_ID", "left_semi"
+        F.broadcast(kept_aircraft.select("AIRCRAFT_ID")), "AIRCRAFT_ID", "left_semi"
     ).select(*flight.columns)
     touched = kept_flight.select(
         F.explode(F.array("ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID")).alias("AIRPORT_ID")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.numbering import RANGE_BYTES, range_count
 from aerolake.plans import integrity, jobs, summaries
+from aerolake.plans.flights import keyed_lines
 from aerolake.plans.model import Model, build_for
 from aerolake.schema import TABLE_COLUMNS
 from aerolake.sinks import staged_csv, versioned
@@ -202,3 +203,14 @@ def test_audit_finds_planted_violations(spark, feeds):
     assert [r[:2] for r in map(tuple, integrity.check_primary_key(broken).collect())] != []
     assert any("DATE" in str(r) for r in integrity.check_not_null(broken).collect())
     assert model.flight.where(F.col("DATE") == dt.date(2019, 1, 1)).count() > 0
+
+
+def test_lines_stay_where_they_are_to_find_their_aircraft(spark, feeds):
+    build = build_for(spark, feeds).unscoped
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = keyed_lines(build.ontime, build.aircraft_keys)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
