@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.numbering import RANGE_BYTES, range_count
 from aerolake.plans import integrity, jobs, summaries
-from aerolake.plans.flights import keyed_lines
+from aerolake.plans.flights import covered_flights, flight_counts, keyed_lines, numbered_flights
 from aerolake.plans.model import Model, build_for
 from aerolake.schema import TABLE_COLUMNS
 from aerolake.sinks import staged_csv, versioned
@@ -214,3 +214,26 @@ def test_lines_stay_where_they_are_to_find_their_aircraft(spark, feeds):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_covered_flights_have_the_ids_of_a_full_numbering(spark, feeds):
+    build = build_for(spark, feeds)
+    raw = build.unscoped.ontime
+    # Made-up lines beside the fixture's: more flights of an aircraft on its day, and lines without a day.
+    more = raw.withColumns({"line_no": F.col("line_no") + 100, "DEP_TIME": F.when(F.col("line_no") != 2, F.lit(1000.0))})
+    undated = raw.withColumns({"line_no": F.col("line_no") + 200, "DAY_OF_MONTH": F.lit(None).cast("int")})
+    ontime, keys = raw.unionByName(more).unionByName(undated), build.unscoped.aircraft_keys
+    lines = keyed_lines(ontime, keys)
+    for year in (2019, 2020):
+        found = covered_flights(lines, flight_counts(lines), keys, [19790, 19805], year)
+        every = numbered_flights(ontime, keys).where(F.year("DATE") == year)
+        expected = every.join(keys.where("AIRLINE_ID in (19790, 19805)"), "AIRCRAFT_ID", "left_semi").select(found.columns)
+        assert found.count() > 0
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_model_sorts_no_flights_that_it_does_not_cover(spark, feeds, scratch):
+    copied = with_changed(spark, feeds, f"{scratch}/model-only", "", None)
+    model = build_for(spark, copied).model
+    assert "numbered_flights" not in vars(build_for(spark, copied).unscoped)
+    assert model.flight.count() > 0
