@@ -212,6 +212,10 @@ class UnscopedBuild:
     def keyed_lines(self) -> DataFrame:
         return keyed_lines(self.ontime, self.aircraft_keys)
 
+    @cached_property
+    def flight_counts(self) -> DataFrame:
+        return flight_counts(self.keyed_lines)
+
     @cached_property
     def feeds(self) -> Feeds:
         return Feeds.read(self.spark, self.source_dir)
@@ -230,7 +234,7 @@ class ModelBuild:
     @cached_property
     def covered_flights(self) -> DataFrame:
         u = self.unscoped
-        return covered_flights(u.keyed_lines, flight_counts(u.keyed_lines), u.aircraft_keys, self.airline_ids, self.year)
+        return covered_flights(u.keyed_lines, u.flight_counts, u.aircraft_keys, self.airline_ids, self.year)
 
     @cached_property
     def dimensions(self) -> dict[str, DataFrame]:

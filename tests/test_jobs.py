@@ -237,3 +237,8 @@ def test_a_model_sorts_no_flights_that_it_does_not_cover(spark, feeds, scratch):
     model = build_for(spark, copied).model
     assert "numbered_flights" not in vars(build_for(spark, copied).unscoped)
     assert model.flight.count() > 0
+
+
+def test_years_of_a_model_share_the_counts_of_flights(spark, feeds):
+    earlier, later = (build_for(spark, feeds, year=year) for year in (2019, 2020))
+    assert earlier.unscoped.flight_counts is later.unscoped.flight_counts
