@@ -20,7 +20,7 @@ from aerolake.functions.clocks import clock_diff
 from aerolake.functions.dates import date_from_parts, year_range
 from aerolake.plans import reports, summaries
 from aerolake.plans.dimensions import SOURCE_ORDER, aircraft_keys
-from aerolake.plans.flights import flight_table, keyed_lines, numbered_flights
+from aerolake.plans.flights import covered_flights, flight_counts, flight_table, keyed_lines
 from aerolake.plans.model import Feeds, LookupDimensions, Model
 from aerolake.plans.scope import DEFAULT_AIRLINE_IDS, DEFAULT_YEAR
 from aerolake.plans.weather import build_weather
@@ -146,13 +146,15 @@ def load_files(lines: DataFrame, names: Sequence[str], base: str, scope: Scope)
 
 
 def _number_days(spark: SparkSession, stored: Sequence[Part], days: set[str], keys: DataFrame, base: str, scope: Scope) -> list[Part]:
-    """Number all lines of some days and write the flights that the model covers; every day with lines gets a part."""
-    lines = snapshots.read_parts(spark, [p for p in stored if p.part.split("~")[1] in days], LINES)
-    numbered, taken = snapshots.by_day(numbered_flights(lines, keys))
-    written = snapshots.write_parts(scope.covers(flight_table(numbered), keys), base, "flight", snapshots.day())
+    """Number the flights of some days that the model covers, and write them; every day with lines gets a part."""
+    lines = keyed_lines(snapshots.read_parts(spark, [p for p in stored if p.part.split("~")[1] in days], LINES), keys)
+    counts = flight_counts(lines)
+    numbered = covered_flights(lines, counts, keys, scope.airline_ids, scope.year, within_day=True)
+    written = snapshots.write_parts(flight_table(numbered), base, "flight", snapshots.day())
     covered = {p.part: p for p in written}
     none = Part("flight", "", None, "parquet", 0, "")
-    return [covered.get(day, none._replace(part=day))._replace(ids=ids) for day, (_, ids) in taken.items()]
+    taken = counts.groupBy(snapshots.day().alias("day")).agg(F.sum("flights")).collect()
+    return [covered.get(day, none._replace(part=day))._replace(ids=ids) for day, ids in taken]
 
 
 def _dimensions(

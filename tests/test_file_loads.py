@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.operators import numbering
 from aerolake.plans import summaries
 from aerolake.plans.file_loads import Scope, load_files
 from aerolake.plans.model import Feeds, build_model_from_feeds
@@ -119,3 +120,11 @@ def test_reports_stay_current_from_sums(spark, feeds, scratch):
         found = incremental_reports(spark, *places, city_more_than=1, fog_more_than=0, k=3)
         expected = summaries.all_reports(full_model(spark, feeds, seen), city_more_than=1, fog_more_than=0, k=3)
         assert rows(found) == rows(expected) and found.count() > 5
+
+
+def test_a_file_is_loaded_without_sorting_all_its_flights(spark, feeds, scratch, monkeypatch):
+    raw, scope = read_feed(spark, feeds, "ontime_reports"), Scope.read(spark, feeds, (19790, 19805), 2019)
+    written, write = [], numbering.materialize
+    monkeypatch.setattr(numbering, "materialize", lambda df, name: written.append(name) or write(df, name))
+    load_files(raw.where(F.col("file_name") == JANUARY), [JANUARY], scratch, scope)
+    assert "numbered-aircraft_id" in written and "numbered-id" not in written
