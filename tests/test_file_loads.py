@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators import numbering
-from aerolake.plans import summaries
-from aerolake.plans.file_loads import Scope, load_files
+from aerolake.plans import file_loads, summaries
+from aerolake.plans.file_loads import Scope, load_files, load_files_into_reports, report_model
 from aerolake.plans.model import Feeds, build_model_from_feeds
 from aerolake.schema import LOAD_ORDER
 from aerolake.sinks import snapshots
@@ -122,6 +122,21 @@ def test_reports_stay_current_from_sums(spark, feeds, scratch):
         assert rows(found) == rows(expected) and found.count() > 5
 
 
+def test_reports_take_a_file_without_copying_its_lines(spark, feeds, scratch, monkeypatch):
+    lines = read_feed(spark, feeds, "ontime_reports").where(F.col("file_name") == JANUARY)
+    scope = Scope.read(spark, feeds, (19790, 19805), 2019)
+    model, written, write = report_model(scope), {}, file_loads.materialize
+
+    def counted(df, name):
+        stored = write(df, name)
+        written[name] = stored.count()
+        return stored
+
+    monkeypatch.setattr(file_loads, "materialize", counted)
+    load_files_into_reports(lines, [JANUARY], scratch, scope, model)
+    assert written["covered"] and max(written.values()) < lines.count()
+
+
 def test_a_file_is_loaded_without_sorting_all_its_flights(spark, feeds, scratch, monkeypatch):
     raw, scope = read_feed(spark, feeds, "ontime_reports"), Scope.read(spark, feeds, (19790, 19805), 2019)
     written, write = [], numbering.materialize
