@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.components import connected_components
 from aerolake.llm.words import Texts, distinct, mix, ngram_hashes, slices, words_of
-from aerolake.session import checkpoint_dir, materialize
+from aerolake.session import materialize, materialize_alone, new_table_path
 
 BLOCK = 1 << 22  # shingles counted together when looking for common ones
 COMMON = 1 << 20  # a shingle is common above this share of all shingles, so at most so many are
@@ -66,7 +66,8 @@ def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def emit(sets: list[np.ndarray]) -> pa.RecordBatch:
-            every = np.sort(np.concatenate(sets))
+            every = np.concatenate(sets)
+            every.sort()
             edges = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1], [True]]))
             times = np.diff(edges)
             kept = times >= 2
@@ -191,8 +192,14 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     without doc_id keeps a null component and links nothing. Rows that repeat a doc_id
     are one document with several texts.
 
-    Documents that :func:`stored_by` keeps by ``doc_id`` are joined where they lie.
+    The result is stored under the checkpoint folder; all tables on the way to it are removed.
     """
+    return materialize_alone(
+        documents.sparkSession, lambda: _components(documents, words, percent, count_links), "near-duplicate-groups"
+    )
+
+
+def _components(documents: DataFrame, words: int, percent: int, count_links: bool) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(_sketches(texts, words, percent), "shingle-sets")
     content = ["size", "low", "high"]
@@ -262,16 +269,15 @@ def _regions(classes: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def stored_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+def _stored_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """Rows as a table bucketed by ``key``, so that joins on it move the other side only.
 
-    The table's files lie in the checkpoint folder and stay; its catalog entry lasts as long as the context.
+    The table's files lie in the checkpoint folder; its catalog entry lasts as long as the context.
     """
     spark = rows.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"stored_by_{key}_{uuid.uuid4().hex}"
-    path = f"{checkpoint_dir(spark).rstrip('/')}/aerolake-tables/{name}"
-    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=new_table_path(spark, name))
     try:
         yield spark.table(name)
     finally:
@@ -281,10 +287,10 @@ def stored_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
 def _in_place(rows: DataFrame, key: str, regions: DataFrame) -> AbstractContextManager[DataFrame]:
     """Rows of the classes in regions, stored by ``key``, as every round joins texts and samples by document.
 
-    The merge join deals the rows by ``key`` already, or finds them stored so; they move once at most.
+    The merge join deals the rows by ``key`` already, so they move once.
     """
     involved = regions.select(F.col("node").alias(key)).distinct()
-    return stored_by(rows.join(involved.hint("merge"), key, "left_semi"), key)
+    return _stored_by(rows.join(involved.hint("merge"), key, "left_semi"), key)
 
 
 def _links(regions: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:

@@ -14,6 +14,7 @@ from aerolake.llm.words import Texts, mix, ngram_hashes, slices, span_hashes, sp
 BUCKETS = 1 << 16
 LETTERS = 4  # bytes per n-gram
 SMOOTHING = 0.01
+SUMMED_BYTES = 1 << 21  # text whose ratios run through one sum; the last digits of a ratio depend on it
 KEEP_FROM = -0.5  # mean log-likelihood ratio per n-gram below which a text is rejected
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
@@ -117,7 +118,7 @@ def judge_texts(documents: DataFrame, trusted: DataFrame, keep_from: float = KEE
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), SUMMED_BYTES):
                 words = words_of(part)
                 letters = np.zeros(len(part.data), dtype=np.int8)
                 np.add.at(letters, words.starts, 1)

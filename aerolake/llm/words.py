@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 # Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = np.zeros(256, dtype=bool)

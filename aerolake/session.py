@@ -8,6 +8,7 @@ import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,12 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
+# Removes a query's shuffle files when it ends; otherwise they stay until the driver collects its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Folders of the tables that the running step of this thread has written, if they are to go when it ends.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def build_session(app_name: str = "aerolake", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings (used by the command line)."""
@@ -64,11 +71,42 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     real sizes for choosing broadcast joins. Each call writes a new folder.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/aerolake-tables/{name}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = new_table_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A new folder for a table under the checkpoint folder."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/aerolake-tables/{name}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
+    return path
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the tables that it wrote on the way.
+
+    Shuffle files go after each query of ``build``. So a job of many steps holds the disk of its largest step, not of all.
+    Tables written in other threads stay.
+    """
+    before, written = spark.conf.get(SHUFFLE_CLEANUP), []
+    outer = _passing.set(written)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows = build()
+        _passing.reset(outer)
+        outer = None
+        return materialize(rows, name)
+    finally:
+        if outer is not None:
+            _passing.reset(outer)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for path in written:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def together(*tasks: Callable) -> list:
     """Run steps that don't need each other at the same time, so that small jobs don't wait for one another."""
     with ThreadPoolExecutor(len(tasks)) as pool:

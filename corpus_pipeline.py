@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.llm.decontaminate import without_passages
-from aerolake.llm.jaccard_join import jaccard_components, stored_by
+from aerolake.llm.jaccard_join import jaccard_components
 from aerolake.llm.queries import TOXIC_FROM, toxic_lexicon
 from aerolake.llm.sharding import shard_documents
 from aerolake.llm.source_mix import take_mix
@@ -27,13 +27,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row that repeats another's doc_id and text goes too. Rows without doc_id stay.
     """
-    with stored_by(docs.where("doc_id is not null"), "doc_id") as named:
-        groups = materialize(jaccard_components(named), "near-duplicates")
-        kept = named.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-        repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-        if not repeated.isEmpty():
-            again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-            kept = kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+    named = docs.where("doc_id is not null")
+    groups = jaccard_components(named)
+    # Texts move at every size, as the number of copies grows with the documents.
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct().hint("merge")
+    kept = named.join(copies, "doc_id", "left_anti")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(again)
     return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, hand-worked results and odd rows. All texts are made up for the tests."""
 
 import math
+import pathlib
 import random
 import re
 import zlib
@@ -19,6 +20,7 @@ from aerolake.llm.sharding import shard_documents
 from aerolake.llm.text_rules import judge_texts
 from aerolake.llm.toxicity import Lexicon, fold, learn_lexicon, score_toxicity
 from aerolake.llm.url_rules import DEFAULT_RULES, judge_urls
+from aerolake.session import SHUFFLE_CLEANUP, checkpoint_dir
 
 WORDS = "alder birch cedar dune elm fir grove heath iris juniper kelp larch moss nettle oak pine quince reed sedge thyme".split()
 # Columns whose names the operators use themselves.
@@ -78,6 +80,16 @@ def test_jaccard_components_match_brute_force(spark, monkeypatch, small_region):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in got} == brute_components(texts)
 
 
+def test_near_duplicates_leave_only_their_result_on_disk(spark):
+    texts = [prose(400, 60), prose(400, 60) + " more", prose(401, 60)]
+    stored = pathlib.Path(checkpoint_dir(spark).removeprefix("file:"), "aerolake-tables")
+    before, setting = set(stored.glob("*")), spark.conf.get(SHUFFLE_CLEANUP)
+    groups = jaccard_join.jaccard_components(documents(spark, texts))
+    (left,) = set(stored.glob("*")) - before
+    assert left.name.startswith("near-duplicate-groups") and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert {r["doc_id"]: r["component_id"] for r in groups.collect()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_source_targets_fill_small_sources_first(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 100), (None, 100)], "source string, size long")
     got = {r["source"]: r["target"] for r in source_mix.source_targets(sizes).collect()}
