@@ -38,6 +38,7 @@ from aerolake.session import materialize, materialize_alone, new_table_path
 BLOCK = 1 << 22  # shingles counted together when looking for common ones
 COMMON = 1 << 20  # a shingle is common above this share of all shingles, so at most so many are
 MISS = 1e-15  # chance, per linked pair, that a shortened key list shares no key
+SHARED_KEYS = 5  # keys that a linked pair shares at least if their lists are shortened (chance of fewer: below 1e-7)
 SKETCH = 32  # smallest hashes kept of each set, an even sample of it
 LINKED_SHARE = 10  # of them that a pair at 80 % shares at least (chance of fewer: below 1e-9)
 WINDOW_SHARE = 5  # and a pair at twice the distance (below 1e-7)
@@ -209,7 +210,7 @@ def _components(documents: DataFrame, words: int, percent: int, count_links: boo
         .agg(F.min("doc_id").alias("node"), F.first("share").alias("share"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")),
         "shingle-classes",
     )
-    regions = _regions(classes)
+    regions = _regions(classes, percent)
     samples = classes.select("node", "size", "sketch")
     with _in_place(texts, "doc_id", regions) as placed_texts, _in_place(samples, "node", regions) as placed_samples:
         grouped = connected_components(materialize(_links(regions, placed_samples, placed_texts, words, percent), "links"))
@@ -261,11 +262,22 @@ def _link_counts(classes: DataFrame, texts: DataFrame, words: int, percent: int)
     return counts.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
-def _regions(classes: DataFrame) -> DataFrame:
-    """Each class in the regions of its keys; regions of one class are left out."""
-    regions = classes.select(F.explode("keys").alias("key"), "node", "size", "share")
-    crowded = regions.groupBy("key").count().where("count > 1").select("key")
-    return materialize(regions.join(crowded, "key"), "regions")
+def _regions(classes: DataFrame, percent: int) -> DataFrame:
+    """Each class in the regions of its keys; regions of one class are left out.
+
+    Unrelated texts share a phrase now and then, the more often the more texts there are. Classes that share fewer keys with
+    all others than a link needs have no link, and are left out too.
+    """
+    listed = F.size("keys")
+    shortened = listed < F.floor((100 - percent) * F.col("size") / 100) + 1
+    needed = F.when(shortened, F.least(F.lit(SHARED_KEYS), F.floor(listed / SHARED_KEYS))).otherwise(1)
+    regions = materialize(_crowded(classes.select(F.explode("keys").alias("key"), "node", "size", "share", needed.alias("needed"))), "shared-keys")
+    linkable = regions.groupBy("node").agg(F.count("*").alias("keys"), F.min("needed").alias("needed")).where("keys >= needed")
+    return materialize(_crowded(regions.drop("needed").join(linkable.select("node"), "node")), "regions")
+
+
+def _crowded(regions: DataFrame) -> DataFrame:
+    return regions.join(regions.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
 @contextmanager

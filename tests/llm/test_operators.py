@@ -90,6 +90,20 @@ def test_near_duplicates_leave_only_their_result_on_disk(spark):
     assert {r["doc_id"]: r["component_id"] for r in groups.collect()} == {0: 0, 1: 0, 2: 2}
 
 
+def test_only_texts_that_can_be_linked_are_stored(spark, monkeypatch):
+    phrase, stored, links = prose(410, 14), set(), jaccard_join._links
+    texts = [f"{phrase} {prose(420 + k, 300)}" for k in range(12)]
+    texts.append(texts[0] + " more")
+
+    def noted(regions, samples, placed, *rest):
+        stored.update(r["doc_id"] for r in placed.collect())
+        return links(regions, samples, placed, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_links", noted)
+    groups = {r["doc_id"]: r["component_id"] for r in jaccard_join.jaccard_components(documents(spark, texts)).collect()}
+    assert stored == {0, 12} and groups == {k: k % 12 for k in range(13)}
+
+
 def test_source_targets_fill_small_sources_first(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 100), (None, 100)], "source string, size long")
     got = {r["source"]: r["target"] for r in source_mix.source_targets(sizes).collect()}
